@@ -130,18 +130,28 @@ def type_names(matcher: EntityMatcher, spark, entity_type: str = config.ORG_TYPE
     return spark.createDataFrame([(n,) for n in matcher.names_of_type(entity_type)], "name string")
 
 
+def typed_names(matcher: EntityMatcher, text, entity_type: str = config.ORG_TYPE) -> Column:
+    """Array of the text's occurrences whose name has `entity_type`, stripped, in order.
+
+    The type test is an IN list over the dictionary's names, which Spark plans
+    as a hash-set lookup (INSET), so it costs O(1) per occurrence.
+    """
+    wanted = matcher.names_of_type(entity_type)
+    names = matcher.names(text)
+    if not wanted:
+        return F.array().cast("array<string>")
+    if len(wanted) < len({n for n, _ in matcher.types}):
+        names = F.filter(names, lambda n: n.isin(*wanted))
+    return F.transform(names, lambda n: strip_ws(n))
+
+
 def typed_name_mentions(posts: DataFrame, matcher: EntityMatcher, keep=("id",),
                         text_col: str = "text",
                         entity_type: str = config.ORG_TYPE) -> DataFrame:
     """One row per occurrence of a name of `entity_type`: the `keep` columns plus `entity`.
 
     Positions are not needed for totals, so this uses the single regex pass of
-    `EntityMatcher.names`, explodes the names and keeps those of the wanted type
-    with a broadcast hash join against the (small, fixed) dictionary.  The
-    entity is the name stripped of outer white space, case kept.
+    `EntityMatcher.names`.  The entity is the name stripped of outer white
+    space, case kept.
     """
-    spark = posts.sparkSession
-    wanted = F.broadcast(type_names(matcher, spark, entity_type))
-    exploded = posts.select(*keep, F.explode(matcher.names(text_col)).alias("name"))
-    return (exploded.join(wanted, "name")
-            .select(*keep, strip_ws("name").alias("entity")))
+    return posts.select(*keep, F.explode(typed_names(matcher, text_col, entity_type)).alias("entity"))
