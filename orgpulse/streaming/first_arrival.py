@@ -1,0 +1,32 @@
+"""Per-id state function of the streaming scorer (runs in Python workers).
+
+This module is pickled by value, so executors need not have the package
+installed to run it.
+"""
+
+import pandas as pd
+
+
+def keep_first_arrival(key, batches, state):
+    """Per id: emit signed contributions so that only the first arrival counts.
+
+    State holds the kept record's order key (timestamp, partition, offset) and
+    its scores (orgs, label, weight).  A record that beats it retracts it.
+    """
+    kept = state.get if state.exists else None
+    out = []
+    for pdf in batches:
+        pdf = pdf.sort_values(["timestamp", "partition", "offset"], kind="mergesort")
+        top = pdf.iloc[0]
+        cand = (pd.Timestamp(top["timestamp"]), int(top["partition"]), int(top["offset"]))
+        if kept is not None and cand >= (pd.Timestamp(kept[0]), int(kept[1]), int(kept[2])):
+            continue
+        if kept is not None:
+            out.append((key[0], list(kept[3]), kept[4], float(kept[5]), -1))
+        kept = (cand[0].to_pydatetime(), cand[1], cand[2], list(top["orgs"]),
+                top["label"], float(top["weight"]))
+        out.append((key[0], kept[3], kept[4], kept[5], 1))
+    if kept is not None:
+        state.update(kept)
+    if out:
+        yield pd.DataFrame(out, columns=["id", "orgs", "label", "weight", "sign"])
