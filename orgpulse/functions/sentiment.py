@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgpulse import config
-from orgpulse.functions.text import word_tokens
+from orgpulse.functions.sql import ident, in_list
 
 
 @dataclass(frozen=True)
@@ -28,28 +28,30 @@ class Lexicon:
     def from_table(cls, lexicon: DataFrame, limit: int = config.MAX_LEXICON_WORDS) -> "Lexicon":
         """Read (word, polarity) rows; polarity +1 or -1.  Refuses more than `limit` rows."""
         rows = (lexicon.where(F.col("polarity").isin(1, -1) & F.col("word").isNotNull())
-                .select("word", "polarity").distinct().limit(limit + 1).collect())
+                .select("word", "polarity").limit(limit + 1).collect())
         if len(rows) > limit:
-            raise ValueError(f"lexicon has more than {limit} words; refusing to inline it")
-        pos = tuple(sorted(r.word for r in rows if r.polarity == 1))
-        neg = tuple(sorted(r.word for r in rows if r.polarity == -1))
+            raise ValueError(f"lexicon has more than {limit} rows; refusing to inline it")
+        pos = tuple(sorted({r.word for r in rows if r.polarity == 1}))
+        neg = tuple(sorted({r.word for r in rows if r.polarity == -1}))
         return cls(pos, neg)
 
     def swapped(self) -> "Lexicon":
         return Lexicon(self.negative, self.positive)
 
 
-def _hits(tokens: Column, words: tuple) -> Column:
-    if not words:
-        return F.lit(0)
-    vocab = F.lit(list(words))
-    return F.size(F.filter(tokens, lambda t: F.array_contains(vocab, t)))
-
-
 def polarity(text, lexicon: Lexicon, token_limit: int = config.SENTIMENT_TOKEN_LIMIT) -> Column:
-    """Positive minus negative cue-word hits among the first `token_limit` tokens."""
-    tokens = F.slice(word_tokens(text), 1, token_limit)
-    return (_hits(tokens, lexicon.positive) - _hits(tokens, lexicon.negative)).cast("int")
+    """Positive minus negative cue-word hits among the first `token_limit` tokens.
+
+    `text` is a column name.  The cue-word tests are IN lists, planned as
+    hash-set lookups, folded over the tokens in one pass.
+    """
+    score = "0"
+    if lexicon.negative:
+        score = f"CASE WHEN t IN {in_list(lexicon.negative)} THEN -1 ELSE {score} END"
+    if lexicon.positive:
+        score = f"CASE WHEN t IN {in_list(lexicon.positive)} THEN 1 ELSE {score} END"
+    tokens = f"slice(regexp_extract_all(lower({ident(text)}), '[a-z]+', 0), 1, {int(token_limit)})"
+    return F.expr(f"CAST(aggregate({tokens}, 0, (acc, t) -> acc + {score}) AS INT)")
 
 
 def label_of(polarity_col) -> Column:

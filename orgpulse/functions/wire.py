@@ -65,12 +65,21 @@ _POST_KINDS = {
 }
 
 
+def post_object(value) -> Column:
+    """VARIANT of a binary posts-topic value that is one JSON object, else NULL."""
+    return json_object(utf8_text(value))
+
+
+def post_fields_of(obj) -> list:
+    """The seven typed post fields of a parsed post object (see `post_object`)."""
+    o = _col(obj)
+    return [_POST_KINDS[name](F.variant_get(o, f"$.{name}", "variant")).alias(name)
+            for name in POST_FIELDS]
+
+
 def decode_post(value) -> Column:
     """Struct of the seven typed post fields decoded from a binary JSON value."""
-    obj = json_object(utf8_text(value))
-    fields = [_POST_KINDS[name](F.variant_get(obj, f"$.{name}", "variant")).alias(name)
-              for name in POST_FIELDS]
-    return F.struct(*fields)
+    return F.struct(*post_fields_of(post_object(value)))
 
 
 def quarantine_reason(value) -> Column:

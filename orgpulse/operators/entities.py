@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgpulse import config
+from orgpulse.functions.sql import ident, in_list
 from orgpulse.functions.text import WORD_CHAR_CLASS, strip_ws
 
 _END = None
@@ -69,11 +70,11 @@ class EntityMatcher:
                    limit: int = config.MAX_DICTIONARY_NAMES) -> "EntityMatcher":
         rows = (dictionary.where(F.col("name").isNotNull() & (F.length("name") > 0)
                                  & F.col("type").isNotNull())
-                .select("name", "type").distinct().limit(limit + 1).collect())
+                .select("name", "type").limit(limit + 1).collect())
         if len(rows) > limit:
-            raise ValueError(f"entity dictionary has more than {limit} entries; "
+            raise ValueError(f"entity dictionary has more than {limit} rows; "
                              "refusing to compile it into one expression")
-        pairs = tuple(sorted((r.name, r.type) for r in rows))
+        pairs = tuple(sorted({(r.name, r.type) for r in rows}))
         return cls(trie_regex({n for n, _ in pairs}), pairs)
 
     def names_of_type(self, entity_type: str) -> list:
@@ -130,19 +131,23 @@ def type_names(matcher: EntityMatcher, spark, entity_type: str = config.ORG_TYPE
     return spark.createDataFrame([(n,) for n in matcher.names_of_type(entity_type)], "name string")
 
 
-def typed_names(matcher: EntityMatcher, text, entity_type: str = config.ORG_TYPE) -> Column:
-    """Array of the text's occurrences whose name has `entity_type`, stripped, in order.
+def with_typed_names(df: DataFrame, matcher: EntityMatcher, text_col: str = "text",
+                     out: str = "orgs", entity_type: str = config.ORG_TYPE) -> DataFrame:
+    """Adds `out`: the text's occurrences whose name has `entity_type`, stripped, in order.
 
-    The type test is an IN list over the dictionary's names, which Spark plans
-    as a hash-set lookup (INSET), so it costs O(1) per occurrence.
+    The type test is an IN list over the dictionary's names (as SQL text),
+    which Spark plans as a hash-set lookup (INSET): O(1) per occurrence.
     """
     wanted = matcher.names_of_type(entity_type)
-    names = matcher.names(text)
+    raw = "_" + out + "_names"
+    df = df.withColumn(raw, matcher.names(text_col))
     if not wanted:
-        return F.array().cast("array<string>")
-    if len(wanted) < len({n for n, _ in matcher.types}):
-        names = F.filter(names, lambda n: n.isin(*wanted))
-    return F.transform(names, lambda n: strip_ws(n))
+        kept = F.array().cast("array<string>")
+    elif len(wanted) < len({n for n, _ in matcher.types}):
+        kept = F.expr(f"filter({ident(raw)}, n -> n IN {in_list(wanted)})")
+    else:
+        kept = F.col(raw)
+    return df.withColumn(out, F.transform(kept, lambda n: strip_ws(n))).drop(raw)
 
 
 def typed_name_mentions(posts: DataFrame, matcher: EntityMatcher, keep=("id",),
@@ -154,4 +159,5 @@ def typed_name_mentions(posts: DataFrame, matcher: EntityMatcher, keep=("id",),
     `EntityMatcher.names`.  The entity is the name stripped of outer white
     space, case kept.
     """
-    return posts.select(*keep, F.explode(typed_names(matcher, text_col, entity_type)).alias("entity"))
+    named = with_typed_names(posts.select(*keep, text_col), matcher, text_col, "_orgs", entity_type)
+    return named.select(*keep, F.explode("_orgs").alias("entity"))

@@ -19,22 +19,32 @@ from orgpulse.schemas import POST_COLUMNS, POST_FIELDS
 def first_by(df: DataFrame, key: str, order: list) -> DataFrame:
     """Per `key`, the row that is first by `order` (a list of column names).
 
-    Rows with a NULL key are dropped.  All columns are kept.
+    Rows with a NULL key are dropped.  All columns are kept.  The NULL key is
+    dropped by a test on the aggregated value, which Catalyst cannot push
+    below the aggregation: a test on the key would be pushed into the scan,
+    where a computed key (such as a decoded JSON field) would be evaluated a
+    second time.  Before the shuffle the NULL key is one partial row per task.
     """
     cols = [c for c in df.columns if c != key]
-    best = F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order]))
-    return (df.where(F.col(key).isNotNull()).groupBy(key).agg(best.alias("_r"))
+    row = F.when(F.col(key).isNotNull(), F.struct(*[F.col(c) for c in cols]))
+    best = F.min_by(row, F.struct(*[F.col(c) for c in order]))
+    return (df.groupBy(key).agg(best.alias("_r")).where(F.col("_r").isNotNull())
             .select(key, *[F.col("_r." + c).alias(c) for c in cols]))
 
 
 # ---- posts topic ------------------------------------------------------------
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """partition, offset, timestamp and the seven typed post fields of every record."""
-    return (messages.select("partition", "offset", "timestamp",
-                            wire.decode_post("value").alias("p"))
-            .select("partition", "offset", "timestamp",
-                    *[F.col("p." + c).alias(c) for c in POST_COLUMNS]))
+    """partition, offset, timestamp and the seven typed post fields of every record.
+
+    The value is parsed once into a VARIANT column; the fields are read from it
+    in a second projection, which Catalyst keeps separate because the parse
+    is not cheap to repeat.
+    """
+    parsed = messages.select("partition", "offset", "timestamp",
+                             wire.post_object("value").alias("_obj"))
+    fields = parsed.select("partition", "offset", "timestamp", *wire.post_fields_of("_obj"))
+    return fields.select("partition", "offset", "timestamp", *POST_COLUMNS)
 
 
 def quarantine_messages(messages: DataFrame) -> DataFrame:

@@ -16,10 +16,13 @@ class Tables:
         self.spark = spark
         self.folder = folder
 
+    # Growing tables whose rows carry per-row parsing and text work.
+    SPREAD = frozenset({"post_messages", "submissions", "archive_rows", "totals_messages"})
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)
+        return read_table(self.spark, self.folder, name, spread=name in self.SPREAD)
 
     @cached_property
     def lexicon_rules(self) -> Lexicon:

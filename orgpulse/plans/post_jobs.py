@@ -12,7 +12,7 @@ from orgpulse.functions.weights import comment_weight, post_weight as weight_of
 from orgpulse.functions.weights import score_weight, time_decay
 from orgpulse.functions import wire
 from orgpulse.operators import analytics, ingest, totals
-from orgpulse.operators.entities import mentions_of, typed_mentions, typed_names
+from orgpulse.operators.entities import mentions_of, typed_mentions, with_typed_names
 from orgpulse.plans.context import Tables
 from orgpulse.plans.reports import topic_posts
 from orgpulse.plans.scoring import org_occurrences, score_posts
@@ -65,8 +65,8 @@ def filter_entity_type(spark: SparkSession, tables: str,
 
 
 def _entity_sets(t: Tables) -> DataFrame:
-    names = typed_names(t.matcher, "text")
-    return _texts(t).select("id", F.array_sort(F.array_distinct(names)).alias("entities"))
+    named = with_typed_names(_texts(t), t.matcher, "text", "orgs")
+    return named.select("id", F.array_sort(F.array_distinct("orgs")).alias("entities"))
 
 
 def entity_sets(spark: SparkSession, tables: str) -> DataFrame:
@@ -81,9 +81,9 @@ def _scored(t: Tables) -> DataFrame:
 def scored_posts(spark: SparkSession, tables: str) -> DataFrame:
     """Each post scored once: text, label, weight and number of ORG occurrences."""
     t = Tables(spark, tables)
-    s = _scored(t)
+    s = with_typed_names(_scored(t), t.matcher, "text", "orgs")
     return s.select("id", "text", "label", "weight",
-                    F.size(typed_names(t.matcher, "text")).cast("bigint").alias("org_mentions"))
+                    F.size("orgs").cast("bigint").alias("org_mentions"))
 
 
 def top_posts_per_entity(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:

@@ -7,6 +7,17 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table `name` of `folder` (``<folder>/<name>.parquet``)."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """The Parquet table `name` of `folder` (``<folder>/<name>.parquet``).
+
+    With `spread`, a table read by fewer tasks than the cluster has cores (a
+    small file of one row group) is dealt round-robin over the cores, so the
+    per-row work before the first shuffle runs in parallel.  Large tables
+    already have more splits than cores and are left as they are.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df

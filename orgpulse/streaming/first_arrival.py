@@ -16,15 +16,15 @@ def keep_first_arrival(key, batches, state):
     kept = state.get if state.exists else None
     out = []
     for pdf in batches:
-        pdf = pdf.sort_values(["timestamp", "partition", "offset"], kind="mergesort")
-        top = pdf.iloc[0]
-        cand = (pd.Timestamp(top["timestamp"]), int(top["partition"]), int(top["offset"]))
-        if kept is not None and cand >= (pd.Timestamp(kept[0]), int(kept[1]), int(kept[2])):
+        if len(pdf) > 1:
+            pdf = pdf.sort_values(["timestamp", "partition", "offset"], kind="mergesort")
+        ts, part, off = pdf["timestamp"].iat[0], int(pdf["partition"].iat[0]), int(pdf["offset"].iat[0])
+        if kept is not None and (pd.Timestamp(ts), part, off) >= (pd.Timestamp(kept[0]), kept[1], kept[2]):
             continue
         if kept is not None:
             out.append((key[0], list(kept[3]), kept[4], float(kept[5]), -1))
-        kept = (cand[0].to_pydatetime(), cand[1], cand[2], list(top["orgs"]),
-                top["label"], float(top["weight"]))
+        kept = (pd.Timestamp(ts).to_pydatetime(), part, off, list(pdf["orgs"].iat[0]),
+                pdf["label"].iat[0], float(pdf["weight"].iat[0]))
         out.append((key[0], kept[3], kept[4], kept[5], 1))
     if kept is not None:
         state.update(kept)
