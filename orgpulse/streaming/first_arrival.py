@@ -6,27 +6,32 @@ installed to run it.
 
 import pandas as pd
 
+COLUMNS = ["id", "contrib", "sign"]
+
 
 def keep_first_arrival(key, batches, state):
     """Per id: emit signed contributions so that only the first arrival counts.
 
-    State holds the kept record's order key (timestamp, partition, offset) and
-    its scores (orgs, label, weight).  A record that beats it retracts it.
+    Rows carry `ts_us` (epoch microseconds), `partition` and `offset`, whose
+    tuple orders arrivals, and `contrib`, the record's scores as one opaque
+    string.  State holds the kept record's order key and contrib.  A record
+    that beats the kept one retracts it (sign -1) and adds itself (sign +1).
     """
-    kept = state.get if state.exists else None
-    out = []
+    kept = tuple(state.get) if state.exists else None
+    contribs, signs = [], []
     for pdf in batches:
         if len(pdf) > 1:
-            pdf = pdf.sort_values(["timestamp", "partition", "offset"], kind="mergesort")
-        ts, part, off = pdf["timestamp"].iat[0], int(pdf["partition"].iat[0]), int(pdf["offset"].iat[0])
-        if kept is not None and (pd.Timestamp(ts), part, off) >= (pd.Timestamp(kept[0]), kept[1], kept[2]):
+            pdf = pdf.sort_values(["ts_us", "partition", "offset"], kind="mergesort")
+        cand = (int(pdf["ts_us"].iat[0]), int(pdf["partition"].iat[0]), int(pdf["offset"].iat[0]))
+        if kept is not None and cand >= kept[:3]:
             continue
         if kept is not None:
-            out.append((key[0], list(kept[3]), kept[4], float(kept[5]), -1))
-        kept = (pd.Timestamp(ts).to_pydatetime(), part, off, list(pdf["orgs"].iat[0]),
-                pdf["label"].iat[0], float(pdf["weight"].iat[0]))
-        out.append((key[0], kept[3], kept[4], kept[5], 1))
-    if kept is not None:
+            contribs.append(kept[3])
+            signs.append(-1)
+        kept = cand + (pdf["contrib"].iat[0],)
+        contribs.append(kept[3])
+        signs.append(1)
+    if signs:
         state.update(kept)
-    if out:
-        yield pd.DataFrame(out, columns=["id", "orgs", "label", "weight", "sign"])
+        yield pd.DataFrame({"id": [key[0]] * len(signs), "contrib": contribs, "sign": signs},
+                           columns=COLUMNS)
