@@ -21,6 +21,7 @@ def read_archive_csv(spark: SparkSession, path: str) -> DataFrame:
            .option("quote", '"').option("escape", '"')
            .option("encoding", "UTF-8").option("mode", "PERMISSIVE")
            .option("inferSchema", False)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
     missing = [c for c in ARCHIVE_COLUMNS if c not in raw.columns]
     if missing:
@@ -40,5 +41,6 @@ def write_archive_csv(df: DataFrame, path: str) -> None:
     """
     (df.coalesce(1).write.mode("overwrite")
      .option("header", True).option("quoteAll", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").option("emptyValue", '""').option("nullValue", None)
      .csv(path))
