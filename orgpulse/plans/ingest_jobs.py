@@ -120,3 +120,146 @@ def search_posts(spark: SparkSession, tables: str, community: str = None,
     if community is None:
         community = busiest_community(posts)
     return ingest.search_posts(posts, community, keyword)
+
+
+# ---- the same results in plain SQL (DuckDB dialect), as independent checks ----
+
+# Archive rows as typed posts: strict integers, UTC timestamps or epoch digits.
+TYPED_ARCHIVE_ROWS_SQL = r"""
+SELECT id, title, body AS selftext,
+       CASE WHEN regexp_full_match(score, '[+-]?[0-9]+') THEN TRY_CAST(score AS INTEGER) END AS score,
+       CASE WHEN regexp_full_match(comms_num, '[+-]?[0-9]+') THEN TRY_CAST(comms_num AS INTEGER) END AS comms_num,
+       CASE WHEN regexp_full_match("timestamp", '[0-9]+') THEN TRY_CAST("timestamp" AS DOUBLE)
+            WHEN regexp_full_match("timestamp", '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN epoch(try_strptime("timestamp", '%Y-%m-%d %H:%M:%S')) END AS created_utc,
+       url, row_no
+FROM archive_rows
+"""
+
+# Archive rows that have a body (NULL and '' dropped, white space kept).
+ARCHIVE_ROWS_WITH_BODY_SQL = """
+SELECT row_no, title, score, id, url, comms_num, created, body, "timestamp"
+FROM archive_rows WHERE body IS NOT NULL AND body <> ''
+"""
+
+# Archive posts: body filter, first row per id by row_no, then typed.
+ARCHIVE_POSTS_SQL = TYPED_ARCHIVE_ROWS_SQL.replace("FROM archive_rows", """FROM (
+  SELECT * FROM archive_rows WHERE body IS NOT NULL AND body <> ''
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY row_no) = 1)""")
+
+# Every poll as the seven post fields.
+SUBMISSION_POLLS_SQL = """
+SELECT id, title, selftext, score, num_comments AS comms_num, created_utc, url FROM submissions
+"""
+
+# Live posts: each id's first poll.
+LIVE_POSTS_SQL = """
+SELECT id, title, selftext, score, num_comments AS comms_num, created_utc, url, subreddit,
+       fetched_at AS first_fetched
+FROM submissions
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at) = 1
+"""
+
+# Live and archive posts tagged by source.
+ALL_SOURCES_POSTS_SQL = f"""
+SELECT id, title, selftext, score, comms_num, created_utc, url, 'live' AS source
+FROM ({LIVE_POSTS_SQL})
+UNION ALL
+SELECT id, title, selftext, score, comms_num, created_utc, url, 'archive' AS source
+FROM ({ARCHIVE_POSTS_SQL})
+"""
+
+# The 100 newest live posts.
+NEWEST_LIVE_POSTS_SQL = f"""
+SELECT id, subreddit, title, created_utc,
+       CAST(row_number() OVER (ORDER BY created_utc DESC, id) AS INTEGER) AS position
+FROM ({LIVE_POSTS_SQL}) WHERE created_utc IS NOT NULL
+ORDER BY created_utc DESC, id LIMIT 100
+"""
+
+# The next 100 archive posts not yet sent.
+NEXT_UNSEEN_ARCHIVE_POSTS_SQL = f"""
+SELECT *, CAST(row_number() OVER (ORDER BY row_no) AS INTEGER) AS position
+FROM ({ARCHIVE_POSTS_SQL}) p
+WHERE NOT EXISTS (SELECT 1 FROM seen_ids s WHERE s.id = p.id)
+ORDER BY row_no LIMIT 100
+"""
+
+# Posts-topic records decoded with strict JSON types.
+DECODED_POST_RECORDS_SQL = r"""
+WITH raw AS (
+  SELECT "partition", "offset", "timestamp", decode(value) AS s FROM post_messages
+), obj AS (
+  SELECT "partition", "offset", "timestamp",
+         CASE WHEN json_valid(s)
+              THEN CASE WHEN json_type(s) = 'OBJECT' AND regexp_matches(s, '\}[ \t\n\r]*$')
+                        THEN s END END AS j
+  FROM raw
+)
+SELECT "partition", "offset",
+  CASE WHEN json_type(j, '$.id') = 'VARCHAR' THEN json_extract_string(j, '$.id') END AS id,
+  CASE WHEN json_type(j, '$.title') = 'VARCHAR' THEN json_extract_string(j, '$.title') END AS title,
+  CASE WHEN json_type(j, '$.selftext') = 'VARCHAR' THEN json_extract_string(j, '$.selftext') END AS selftext,
+  CASE WHEN json_type(j, '$.score') IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract_string(j, '$.score') AS INTEGER) END AS score,
+  CASE WHEN json_type(j, '$.comms_num') IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract_string(j, '$.comms_num') AS INTEGER) END AS comms_num,
+  CASE WHEN json_type(j, '$.created_utc') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+       THEN CAST(json_extract_string(j, '$.created_utc') AS DOUBLE) END AS created_utc,
+  CASE WHEN json_type(j, '$.url') = 'VARCHAR' THEN json_extract_string(j, '$.url') END AS url,
+  "timestamp"
+FROM obj
+"""
+
+# decode_posts: the decoded records without the send time.
+POST_RECORDS_SQL = f"""
+SELECT "partition", "offset", id, title, selftext, score, comms_num, created_utc, url
+FROM ({DECODED_POST_RECORDS_SQL})
+"""
+
+# Each post id's first decoded record by (timestamp, partition, offset).
+FIRST_POST_RECORDS_SQL = f"""
+SELECT id, title, selftext, score, comms_num, created_utc, url, "partition", "offset"
+FROM ({DECODED_POST_RECORDS_SQL}) WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp", "partition", "offset") = 1
+"""
+
+# Topic posts whose id has not been sent before.
+UNSEEN_TOPIC_POSTS_SQL = f"""
+SELECT id, title, selftext, score, comms_num, created_utc, url, "partition", "offset",
+       "timestamp" AS arrived_at
+FROM ({DECODED_POST_RECORDS_SQL}) d WHERE id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM seen_ids s WHERE s.id = d.id)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp", "partition", "offset") = 1
+"""
+
+# The posts table of the posts topic: first arrival per id, with its send time.
+TOPIC_POSTS_SQL = f"""
+SELECT id, title, selftext, score, comms_num, created_utc, url, "partition", "offset",
+       "timestamp" AS arrived_at
+FROM ({DECODED_POST_RECORDS_SQL}) WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp", "partition", "offset") = 1
+"""
+
+# Records without a decodable post id, with the reason.
+QUARANTINED_RECORDS_SQL = r"""
+WITH raw AS (SELECT "partition", "offset", decode(value) AS s FROM post_messages),
+obj AS (
+  SELECT "partition", "offset", s,
+         CASE WHEN json_valid(s)
+              THEN json_type(s) = 'OBJECT' AND regexp_matches(s, '\}[ \t\n\r]*$')
+              ELSE false END AS ok
+  FROM raw)
+SELECT "partition", "offset",
+       CASE WHEN NOT ok THEN 'not_json' ELSE 'no_id' END AS reason, s AS raw
+FROM obj
+WHERE CASE WHEN ok THEN json_type(s, '$.id') IS DISTINCT FROM 'VARCHAR' ELSE true END
+"""
+
+# Stream results stated over the whole topic.
+PARTITION_ZERO_RECORDS_SQL = f"""
+SELECT * FROM ({POST_RECORDS_SQL}) WHERE "partition" = 0
+"""
+FIRST_ARRIVAL_KEYS_SQL = f"""
+SELECT id, "partition", "offset" FROM ({TOPIC_POSTS_SQL})
+"""

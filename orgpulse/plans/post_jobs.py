@@ -203,3 +203,41 @@ def ingest_quality_counts(spark: SparkSession, tables: str) -> DataFrame:
 
     return (long_form(msg, "post_messages").unionByName(long_form(arc, "archive_rows"))
             .unionByName(long_form(sub, "submissions")))
+
+
+# ---- the same results in plain SQL (DuckDB dialect), as independent checks ----
+
+# Python-style strip set: Unicode white space and U+001C..U+001F.
+_STRIP_SQL = ("chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || "
+              "chr(30) || chr(31) || chr(32) || chr(133) || chr(160) || chr(5760) || "
+              "chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || "
+              "chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || "
+              "chr(8233) || chr(8239) || chr(8287) || chr(12288)")
+
+
+def _topic_posts_sql() -> str:
+    from orgpulse.plans.ingest_jobs import TOPIC_POSTS_SQL
+    return TOPIC_POSTS_SQL
+
+
+# Each topic post's text: title and body joined by a space, outer white space stripped.
+POST_TEXTS_SQL = f"""
+SELECT id, trim(coalesce(title, '') || ' ' || coalesce(selftext, ''), {_STRIP_SQL}) AS text
+FROM ({_topic_posts_sql()})
+"""
+
+# Topic posts whose text is not empty.
+NONEMPTY_POST_TEXTS_SQL = f"SELECT * FROM ({POST_TEXTS_SQL}) WHERE text <> ''"
+
+# Posts per arrival-delay bucket.
+LATENESS_BUCKET_COUNTS_SQL = f"""
+SELECT bucket, count(*) AS posts FROM (
+  SELECT CASE WHEN created_utc IS NULL THEN 'unknown'
+              WHEN epoch_us(arrived_at) / 1e6 - created_utc < 0 THEN 'future'
+              WHEN epoch_us(arrived_at) / 1e6 - created_utc < 3600 THEN '<1h'
+              WHEN epoch_us(arrived_at) / 1e6 - created_utc < 86400 THEN '1h-1d'
+              WHEN epoch_us(arrived_at) / 1e6 - created_utc < 604800 THEN '1d-7d'
+              ELSE '>=7d' END AS bucket
+  FROM ({_topic_posts_sql()}))
+GROUP BY bucket
+"""

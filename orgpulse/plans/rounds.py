@@ -132,3 +132,19 @@ def live_poll_round(spark: SparkSession, tables: str, out_dir: str = None) -> Da
     posts = ingest.submissions_ingest(t.submissions)
     rnd = ProducerRound(spark, folder)
     return rnd.run(lambda seen: ingest.exclude_seen(posts, seen), t.seen_ids, "id")
+
+
+# The seen-id table after merging the ids sent on the posts topic (DuckDB dialect).
+MERGED_SEEN_IDS_SQL = """
+SELECT id, min(first_sent) AS first_sent FROM (
+  SELECT id, first_sent FROM seen_ids
+  UNION ALL
+  SELECT CASE WHEN json_valid(s)
+              THEN CASE WHEN json_type(s) = 'OBJECT' AND regexp_matches(s, '\\}[ \\t\\n\\r]*$')
+                        THEN CASE WHEN json_type(s, '$.id') = 'VARCHAR'
+                                  THEN json_extract_string(s, '$.id') END END
+         END AS id, "timestamp" AS first_sent
+  FROM (SELECT decode(value) AS s, "timestamp" FROM post_messages))
+WHERE id IS NOT NULL
+GROUP BY id
+"""
