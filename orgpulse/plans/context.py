@@ -1,6 +1,7 @@
 """Inputs shared by the jobs of one tables folder."""
 
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,26 @@ from orgpulse.operators.entities import EntityMatcher
 from orgpulse.sources.tables import read_table
 
 
+# Compiled fixed lookup tables, per Spark application and table path.  The
+# dictionary and the lexicon are fixed inputs; after replacing one in place,
+# call `forget_compiled()`.
+_COMPILED: dict = {}
+_COMPILED_LOCK = Lock()
+
+
+def forget_compiled() -> None:
+    with _COMPILED_LOCK:
+        _COMPILED.clear()
+
+
+def _compiled(spark: SparkSession, folder: str, name: str, build):
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), name)
+    with _COMPILED_LOCK:
+        if key not in _COMPILED:
+            _COMPILED[key] = build()
+        return _COMPILED[key]
+
+
 class Tables:
     """Lazy access to the tables of a folder and the compiled lookup tables."""
 
@@ -26,8 +47,10 @@ class Tables:
 
     @cached_property
     def lexicon_rules(self) -> Lexicon:
-        return Lexicon.from_table(read_table(self.spark, self.folder, "lexicon"))
+        return _compiled(self.spark, self.folder, "lexicon", lambda: Lexicon.from_table(
+            read_table(self.spark, self.folder, "lexicon")))
 
     @cached_property
     def matcher(self) -> EntityMatcher:
-        return EntityMatcher.from_table(read_table(self.spark, self.folder, "entity_dictionary"))
+        return _compiled(self.spark, self.folder, "entity_dictionary", lambda: EntityMatcher.from_table(
+            read_table(self.spark, self.folder, "entity_dictionary")))
