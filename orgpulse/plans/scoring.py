@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orgpulse import config
+from orgpulse.functions.backends import model_sentiment, model_spans, spans_of_type
 from orgpulse.functions.sentiment import Lexicon, label_of, polarity
 from orgpulse.functions.text import post_text
 from orgpulse.functions.weights import post_weight
@@ -16,9 +17,18 @@ from orgpulse.operators.totals import entity_totals
 
 
 def score_posts(posts: DataFrame, lexicon: Lexicon, as_of=config.DEFAULT_AS_OF,
-                keep=("id",)) -> DataFrame:
-    """`keep` columns plus text, polarity, label and weight of every post."""
+                keep=("id",), sentiment_model=None) -> DataFrame:
+    """`keep` columns plus text, polarity, label and weight of every post.
+
+    With `sentiment_model` (a factory, see `functions.backends`) the label
+    comes from the model instead of the lexicon, and polarity is NULL.
+    """
     texts = posts.select(*keep, post_text().alias("text"), "score", "comms_num", "created_utc")
+    if sentiment_model is not None:
+        labelled = texts.select(*keep, "text", F.lit(None).cast("int").alias("polarity"),
+                                post_weight(as_of=as_of).alias("weight"),
+                                model_sentiment("text", sentiment_model)["label"].alias("label"))
+        return labelled
     return texts.select(*keep, "text",
                         polarity("text", lexicon).alias("polarity"),
                         post_weight(as_of=as_of).alias("weight")) \
@@ -26,8 +36,16 @@ def score_posts(posts: DataFrame, lexicon: Lexicon, as_of=config.DEFAULT_AS_OF,
 
 
 def org_occurrences(scored: DataFrame, matcher: EntityMatcher,
-                    entity_type: str = config.ORG_TYPE, keep=("id", "label", "weight")) -> DataFrame:
-    """One row per occurrence of an organisation: `keep` columns plus entity."""
+                    entity_type: str = config.ORG_TYPE, keep=("id", "label", "weight"),
+                    entity_model=None) -> DataFrame:
+    """One row per occurrence of an organisation: `keep` columns plus entity.
+
+    With `entity_model` (a factory, see `functions.backends`) the spans come
+    from the model instead of the dictionary.
+    """
+    if entity_model is not None:
+        spans = spans_of_type(model_spans("text", entity_model), entity_type)
+        return scored.select(*keep, F.explode(spans).alias("entity"))
     return typed_name_mentions(scored, matcher, keep=keep, text_col="text",
                                entity_type=entity_type)
 
