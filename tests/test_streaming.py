@@ -151,3 +151,15 @@ def test_totals_upsert_replay(spark, scratch):
     assert store.upsert(store.read().limit(1), "before-x") is True
     assert store.upsert(store.read().limit(1), "before-x") is False
     assert sorted(map(tuple, store.read().collect())) != before
+
+
+def test_snapshot_publishing_and_console(spark, tables_split, scratch, capsys):
+    got = scoring.stream_sentiment_scoring(spark, tables_split, out_dir=scratch + "/snap",
+                                           max_per_trigger=2, snapshots=True, show=3).collect()
+    from orgpulse.streaming.merge import decode_entries
+    msgs = spark.read.parquet(scratch + "/snap/aggregated_results")
+    entries = decode_entries(msgs).where("ok")
+    last = entries.agg(F.max("batch_id")).first()[0]
+    final = {r.entity: r.mentions for r in entries.where(F.col("batch_id") == last).collect()}
+    assert final == {r.entity: r.mentions for r in got}
+    assert "Weighted Results" in capsys.readouterr().out
