@@ -65,6 +65,21 @@ _POST_KINDS = {
 }
 
 
+def parse_json_objects(df, value: str = "value", out: str = "_obj"):
+    """Adds `out`: the VARIANT of `value` when it is one JSON object, else NULL.
+
+    The text and the parse each get their own projection, so each is computed
+    once per row (Catalyst does not merge projections that would repeat an
+    expensive expression).
+    """
+    keep = [c for c in df.columns if c != value]
+    txt = df.select(*keep, utf8_text(value).alias("_txt"))
+    parsed = txt.select(*keep, "_txt", F.try_parse_json("_txt").alias("_v"))
+    whole = F.col("_txt").rlike(r"\}[ \t\n\r]*\z")
+    ok = F.schema_of_variant("_v").startswith("OBJECT") & whole
+    return parsed.select(*keep, F.when(ok, F.col("_v")).alias(out))
+
+
 def post_object(value) -> Column:
     """VARIANT of a binary posts-topic value that is one JSON object, else NULL."""
     return json_object(utf8_text(value))

@@ -41,8 +41,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     in a second projection, which Catalyst keeps separate because the parse
     is not cheap to repeat.
     """
-    parsed = messages.select("partition", "offset", "timestamp",
-                             wire.post_object("value").alias("_obj"))
+    parsed = wire.parse_json_objects(messages.select("partition", "offset", "timestamp", "value"))
     fields = parsed.select("partition", "offset", "timestamp", *wire.post_fields_of("_obj"))
     return fields.select("partition", "offset", "timestamp", *POST_COLUMNS)
 

@@ -14,7 +14,7 @@ from orgpulse.functions.sentiment import Lexicon
 from orgpulse.functions import wire
 from orgpulse.operators import ingest, report, totals
 from orgpulse.plans.context import Tables
-from orgpulse.plans.scoring import org_occurrences, score_posts
+from orgpulse.plans.scoring import org_occurrences, score_posts, scored_first_arrivals
 from orgpulse.schemas import REPORT_COLUMNS, TOTALS_COLUMNS
 
 
@@ -27,10 +27,12 @@ def topic_posts(t: Tables) -> DataFrame:
 
 def topic_occurrences(t: Tables, as_of=config.DEFAULT_AS_OF, posts: DataFrame = None,
                       lexicon: Lexicon = None) -> DataFrame:
-    """Organisation occurrences with their post's label and weight."""
-    scored = score_posts(topic_posts(t) if posts is None else posts,
-                         lexicon or t.lexicon_rules, as_of)
-    return org_occurrences(scored, t.matcher)
+    """Organisation occurrences (id, label, weight, entity) of the topic's posts."""
+    if posts is not None:
+        return org_occurrences(score_posts(posts, lexicon or t.lexicon_rules, as_of), t.matcher)
+    firsts = scored_first_arrivals(ingest.decode_messages(t.post_messages),
+                                   lexicon or t.lexicon_rules, t.matcher, as_of)
+    return firsts.select("id", "label", "weight", F.explode("orgs").alias("entity"))
 
 
 def topic_totals(t: Tables, as_of=config.DEFAULT_AS_OF, lexicon: Lexicon = None) -> DataFrame:
@@ -53,18 +55,12 @@ def entity_sentiment_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 def entity_mention_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Per organisation: number of occurrences, zero-weight posts included."""
-    t = Tables(spark, tables)
-    occ = org_occurrences(score_posts(topic_posts(t), t.lexicon_rules), t.matcher,
-                          keep=("id",))
-    return totals.mention_counts(occ)
+    return totals.mention_counts(topic_occurrences(Tables(spark, tables)))
 
 
 def posts_by_entity(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct (entity, post id) pairs: which posts name each organisation."""
-    t = Tables(spark, tables)
-    occ = org_occurrences(score_posts(topic_posts(t), t.lexicon_rules), t.matcher,
-                          keep=("id",))
-    return totals.posts_by_entity(occ)
+    return totals.posts_by_entity(topic_occurrences(Tables(spark, tables)))
 
 
 def post_sentiment_totals(spark: SparkSession, tables: str) -> DataFrame:

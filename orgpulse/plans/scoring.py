@@ -12,7 +12,8 @@ from orgpulse.functions.backends import model_sentiment, model_spans, spans_of_t
 from orgpulse.functions.sentiment import Lexicon, label_of, polarity
 from orgpulse.functions.text import post_text
 from orgpulse.functions.weights import post_weight
-from orgpulse.operators.entities import EntityMatcher, typed_name_mentions
+from orgpulse.operators.entities import EntityMatcher, typed_name_mentions, with_typed_names
+from orgpulse.operators.ingest import first_by
 from orgpulse.operators.totals import entity_totals
 
 
@@ -55,3 +56,24 @@ def sentiment_totals(posts: DataFrame, lexicon: Lexicon, matcher: EntityMatcher,
     """Per organisation: mentions and label weight sums over the given posts."""
     scored = score_posts(posts, lexicon, as_of)
     return entity_totals(org_occurrences(scored, matcher))
+
+
+def scored_first_arrivals(decoded: DataFrame, lexicon: Lexicon, matcher: EntityMatcher,
+                          as_of=config.DEFAULT_AS_OF, entity_type: str = config.ORG_TYPE) -> DataFrame:
+    """Per post id, the first arrival's (label, weight, orgs), scored before the dedup.
+
+    Every record is scored where it is read, and only its order key and its
+    scores - not its text - cross the shuffle by id.  Scoring the few repeated
+    records costs a little extra CPU; the shuffle shrinks from whole posts to a
+    few dozen bytes per record.
+    """
+    recs = decoded.select("id", "timestamp", "partition", "offset", "score", "comms_num",
+                          "created_utc", post_text().alias("text"))
+    pol = recs.select("id", "timestamp", "partition", "offset", "text",
+                      polarity("text", lexicon).alias("polarity"),
+                      post_weight(as_of=as_of).alias("weight"))
+    scored = pol.select("id", "timestamp", "partition", "offset", "text",
+                        label_of("polarity").alias("label"), "weight")
+    named = with_typed_names(scored, matcher, "text", "orgs", entity_type).drop("text")
+    return first_by(named, "id", ["timestamp", "partition", "offset"]).select(
+        "id", "label", "weight", "orgs")
