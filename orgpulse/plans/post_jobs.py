@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from orgpulse import config
+from orgpulse import config, session
 from orgpulse.functions.parse import archive_epoch_seconds, strict_int
 from orgpulse.functions.sentiment import argmax_label, label_of, lexicon_probs, polarity
 from orgpulse.functions.text import post_text as text_of
@@ -169,8 +169,15 @@ def approx_weight_quantiles(spark: SparkSession, tables: str, accuracy: int = 10
     return q.select("entity", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
-def ingest_quality_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Dirty-input counts per source as 13 (source, metric, value) rows."""
+def ingest_quality_counts(spark: SparkSession, tables: str, out_dir: str = None) -> DataFrame:
+    """Dirty-input counts per source as 13 (source, metric, value) rows, written as a table."""
+    counts = quality_counts(spark, tables)
+    out = session.output_folder(spark, "ingest_quality", out_dir)
+    return session.write_table(counts, f"{out}/validation")
+
+
+def quality_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """The 13 dirty-input counts, not persisted."""
     t = Tables(spark, tables)
     m = t.post_messages.select(wire.quarantine_reason("value").alias("reason"),
                                wire.decode_post("value").alias("p"))

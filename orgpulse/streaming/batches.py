@@ -95,27 +95,34 @@ def leaderboard(per_batch: DataFrame) -> DataFrame:
     return report.rank_by_positive(per_batch, "batch").select(*TOTALS_COLUMNS, "batch", "rank")
 
 
-def print_leaderboard(board: DataFrame, batch, n: int = 20) -> None:
-    """Print one batch's top `n` rows to the console."""
-    rows = board.where(F.col("batch") == F.lit(batch)).orderBy("rank").limit(n).collect()
-    print(f"===== BATCH {batch} Weighted Results =====")
+def print_leaderboards(board: DataFrame, n: int = 10) -> None:
+    """Print every batch's top `n` rows to the console (one bounded collect)."""
+    rows = board.where(F.col("rank") <= n).orderBy("batch", "rank").collect()
+    current = None
     for r in rows:
+        if r.batch != current:
+            current = r.batch
+            print(f"===== BATCH {current} Weighted Results =====")
         print(f"{r.rank:>4}  {r.entity}  mentions={r.mentions}  negative={r.negative:.6f}  "
               f"neutral={r.neutral:.6f}  positive={r.positive:.6f}")
 
 
-def batch_leaderboard(spark: SparkSession, tables: str, show: int = 0) -> DataFrame:
-    """Per day-batch ranking by positive sum; optionally printed, `show` rows per batch."""
-    board = leaderboard(batch_totals(_occurrences(Tables(spark, tables))))
+def batch_leaderboard(spark: SparkSession, tables: str, show: int = 10) -> DataFrame:
+    """Per day-batch ranking by positive sum; each batch's top `show` rows are printed."""
+    board = leaderboard(batch_totals(_occurrences(Tables(spark, tables)))).checkpoint()
     if show:
-        for r in board.select("batch").distinct().orderBy("batch").collect():
-            print_leaderboard(board, r.batch, show)
+        print_leaderboards(board, show)
     return board
 
 
 def stream_running_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Cumulative totals after each day-batch for the entities it changed.
+
+    The running state is checkpointed (in the session's checkpoint folder), so
+    later use starts from it rather than from the whole history.
+    """
     run = running_totals(batch_totals(_occurrences(Tables(spark, tables))))
-    return run.select(*TOTALS_COLUMNS, "batch")
+    return run.select(*TOTALS_COLUMNS, "batch").checkpoint()
 
 
 def stream_snapshots(spark: SparkSession, tables: str) -> DataFrame:
