@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from orgpulse import config, session
+from orgpulse.functions.advice import investment_advice
 from orgpulse.functions.parse import archive_epoch_seconds, strict_int
 from orgpulse.functions.sentiment import argmax_label, label_of, lexicon_probs, polarity
 from orgpulse.functions.text import post_text as text_of
@@ -121,6 +122,36 @@ def entity_daily_mentions(spark: SparkSession, tables: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("mentions"), F.count_distinct("id").alias("posts")))
 
 
+def utc_week(epoch_seconds) -> F.Column:
+    """Monday of the UTC week of epoch seconds, as a date."""
+    day = analytics.utc_day(epoch_seconds)
+    return F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+
+
+def entity_weekly_sentiment(spark: SparkSession, tables: str) -> DataFrame:
+    """Per organisation and UTC week of post creation: totals, advice, and advice change.
+
+    previous is the organisation's advice in its latest earlier week with
+    mentions (NULL in its first); changed flags a different advice.  Posts
+    without a creation time form a NULL week, which has no previous week.
+    """
+    t = Tables(spark, tables)
+    posts = topic_posts(t).withColumn("week", utc_week("created_utc"))
+    scored = score_posts(posts, t.lexicon_rules, keep=("id", "week"))
+    occ = org_occurrences(scored, t.matcher, keep=("id", "week", "label", "weight"))
+    weekly = (occ.groupBy("week", "entity")
+              .agg(F.count(F.lit(1)).alias("mentions"),
+                   *[F.sum(F.when(F.col("label") == lab, F.col("weight")).otherwise(0.0)).alias(lab)
+                     for lab in config.LABELS]))
+    advised = weekly.withColumn("advice", investment_advice())
+    w = Window.partitionBy("entity", F.col("week").isNull()).orderBy("week")
+    prev = advised.withColumn("previous", F.lag("advice").over(w))
+    return prev.select("week", "entity", "mentions", "negative", "neutral", "positive", "advice",
+                       "previous",
+                       (F.col("previous").isNotNull() & (F.col("previous") != F.col("advice")))
+                       .alias("changed"))
+
+
 def entity_case_variants(spark: SparkSession, tables: str) -> DataFrame:
     """Organisation names that differ from another only by case."""
     counts = _mention_counts(Tables(spark, tables))

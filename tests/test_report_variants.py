@@ -111,3 +111,43 @@ def test_listed_report(spark):
     assert [r.entity for r in listed] == [r.entity for r in expect]
     assert [r.rank for r in listed] == list(range(1, len(listed) + 1))
     assert all(r.tickers == sorted(names[r.entity]) for r in listed)
+
+
+def test_weekly_sentiment(spark, rules):
+    from orgpulse.plans import post_jobs
+    pos, neg, dictionary = rules
+    msgs = rows("post_messages")
+    for r in msgs:
+        r["timestamp"] = r["timestamp"].timestamp()
+    posts = brute.first_arrivals(msgs)
+    names = {n for n, _ in dictionary}
+    orgs = {n for n, t in dictionary if t == "ORG"}
+    want = {}
+    for p in posts.values():
+        c = p["created_utc"]
+        if c is None:
+            week = None
+        else:
+            day = dt.date(1970, 1, 1) + dt.timedelta(days=int(c // 86400))
+            week = day - dt.timedelta(days=day.weekday())
+        text = brute.post_text(p["title"], p["selftext"])
+        lab = brute.label(brute.polarity(text, pos, neg))
+        w = brute.weight(p["score"], p["comms_num"], p["created_utc"])
+        for _, name in brute.scan_entities(text, names):
+            if name in orgs:
+                e = want.setdefault((week, name.strip()), [0, 0.0, 0.0, 0.0])
+                e[0] += 1
+                e[{"negative": 1, "neutral": 2, "positive": 3}[lab]] += w
+    got = {(r.week, r.entity): r for r in post_jobs.entity_weekly_sentiment(spark, odd()).collect()}
+    assert set(got) == set(want)
+    by_entity = {}
+    for (week, e), v in want.items():
+        assert got[(week, e)].mentions == v[0]
+        assert got[(week, e)].advice == brute.advice(*v)
+        if week is not None:
+            by_entity.setdefault(e, []).append(week)
+    for e, weeks in by_entity.items():
+        weeks.sort()
+        for a, b in zip(weeks, weeks[1:]):
+            assert got[(b, e)].previous == got[(a, e)].advice
+        assert got[(weeks[0], e)].previous is None
