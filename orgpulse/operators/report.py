@@ -7,6 +7,7 @@ from pyspark.sql.window import Window
 from orgpulse import config
 from orgpulse.functions.advice import advice_text, investment_advice, ratios
 from orgpulse.functions.text import strip_ws
+from orgpulse.operators.ranking import global_rank
 from orgpulse.schemas import TOTALS_COLUMNS
 
 BANNER = "========== ACCUMULATED REPORT (ALL BATCHES) WITH WEIGHTING =========="
@@ -33,9 +34,12 @@ def rank_order(*partition: str) -> Window:
 def rank_by_positive(totals: DataFrame, *partition: str) -> DataFrame:
     """Adds rank = 1..n by positive descending, entity ascending.
 
-    Without `partition` the ranking is global.  Its input is one row per
-    organisation, bounded by the entity dictionary, not by the posts.
+    Without `partition` the ranking is global and distributed
+    (`ranking.global_rank`).  Within `partition` a window ranks each group;
+    a group holds one row per organisation of that group.
     """
+    if not partition:
+        return global_rank(totals, [F.desc("positive"), F.asc("entity")])
     return totals.withColumn("rank", F.row_number().over(rank_order(*partition)))
 
 
@@ -79,15 +83,11 @@ def render_lines(report: DataFrame) -> DataFrame:
             .select(((F.col("rank") - 1) * 5 + F.col("k") + 3).cast("int").alias("line_no"),
                     "line"))
     header = spark.createDataFrame([(1, ""), (2, BANNER)], "line_no int, line string")
-    fallback = spark.createDataFrame([(3, EMPTY_LINE), (4, "")], "line_no int, line string")
-    lines = (header.withColumn("_body", F.lit(0))
-             .unionByName(body.withColumn("_body", F.lit(1)))
-             .unionByName(fallback.withColumn("_body", F.lit(-1))))
-    # The fallback lines stay only when the report has no row.  The line table
-    # has five rows per reported organisation, so one window over it is small.
-    has_body = F.max("_body").over(Window.partitionBy(F.lit(0))) > 0
-    return (lines.withColumn("_has_body", has_body)
-            .where((F.col("_body") >= 0) | ~F.col("_has_body")).select("line_no", "line"))
+    lines = header.unionByName(body)
+    if report.isEmpty():
+        fallback = spark.createDataFrame([(3, EMPTY_LINE), (4, "")], "line_no int, line string")
+        lines = lines.unionByName(fallback)
+    return lines
 
 
 def listed_names(listing: DataFrame) -> DataFrame:
@@ -108,7 +108,15 @@ def listed_report(report: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def advice_groups(report: DataFrame) -> DataFrame:
-    by_advice = Window.partitionBy("advice").orderBy("rank")
-    size = Window.partitionBy("advice")
-    return report.select("advice", F.row_number().over(by_advice).alias("position"), "entity",
-                         F.count(F.lit(1)).over(size).alias("group_size"))
+    """Numbered lists per advice, in report order.
+
+    Positions come from one distributed ranking by (advice, rank): a row's
+    position is its rank there minus the rank of its group's first row.  The
+    per-advice table (at most four rows) gives the group sizes.
+    """
+    ranked = global_rank(report.select("advice", "entity", "rank"), ["advice", "rank"], "_g")
+    groups = ranked.groupBy("advice").agg(F.min("_g").alias("_first"),
+                                          F.count(F.lit(1)).alias("group_size"))
+    return (ranked.join(F.broadcast(groups), "advice")
+            .select("advice", (F.col("_g") - F.col("_first") + 1).cast("int").alias("position"),
+                    "entity", "group_size"))
