@@ -24,10 +24,10 @@ def main(argv=None) -> None:
     spark = build_session("orgpulse-" + args.job, master=args.master)
     if args.job == "report":
         from orgpulse.plans.reports import sentiment_report
-        sentiment_report(spark, args.tables, out_dir=args.out).show(20, truncate=False)
+        sentiment_report(spark, args.tables, out_dir=args.out).orderBy("rank").show(20, truncate=False)
     elif args.job == "archive-report":
         from orgpulse.plans.reports import archive_sentiment_report
-        archive_sentiment_report(spark, args.tables, out_dir=args.out).show(20, truncate=False)
+        archive_sentiment_report(spark, args.tables, out_dir=args.out).orderBy("rank").show(20, truncate=False)
     elif args.job == "score":
         from orgpulse.streaming.scoring import stream_sentiment_scoring
         stream_sentiment_scoring(spark, args.tables, out_dir=args.out,
@@ -35,7 +35,7 @@ def main(argv=None) -> None:
     else:
         from orgpulse.streaming.merge import stream_report
         stream_report(spark, args.tables, out_dir=args.out,
-                      max_per_trigger=args.max_per_trigger).show(20, truncate=False)
+                      max_per_trigger=args.max_per_trigger).orderBy("rank").show(20, truncate=False)
 
 
 if __name__ == "__main__":
