@@ -3,7 +3,7 @@
 The numbers below define the results, so they are stated once here.
 """
 
-# Reference clock of the repeatable jobs: 2024-01-31 00:00:00 UTC, epoch seconds.
+# Fixed clock of the repeatable jobs: 2024-01-31 00:00:00 UTC, epoch seconds.
 DEFAULT_AS_OF = 1706659200
 
 # Engagement caps and recency half-life of the post weight.
