@@ -29,13 +29,3 @@ def post_text(title="title", selftext="selftext") -> Column:
     joined = F.concat(F.coalesce(_col(title), F.lit("")), F.lit(" "),
                       F.coalesce(_col(selftext), F.lit("")))
     return strip_ws(joined)
-
-
-def word_tokens(text) -> Column:
-    """Maximal runs of a-z in the lower-cased text, in order."""
-    return F.regexp_extract_all(F.lower(_col(text)), F.lit("[a-z]+"), 0)
-
-
-def contains_ignore_case(text, keyword: str) -> Column:
-    """True when the lower-cased text contains the lower-cased keyword."""
-    return F.lower(_col(text)).contains(keyword.lower())

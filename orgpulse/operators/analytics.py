@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from orgpulse import session
 
 # Buckets of arrival delay, in seconds after creation.
 LATENESS_BUCKETS = (("<1h", 3600), ("1h-1d", 86400), ("1d-7d", 604800))
@@ -92,11 +91,3 @@ def lateness_bucket(arrived_at="arrived_at", created_utc="created_utc") -> F.Col
     for name, bound in LATENESS_BUCKETS:
         out = out.when(late < bound, F.lit(name))
     return out.otherwise(F.lit(">=7d"))
-
-
-def checkpoint_dir_is_set(spark) -> bool:
-    try:
-        session.checkpoint_root(spark)
-        return True
-    except RuntimeError:
-        return False

@@ -126,11 +126,6 @@ def typed_mentions(mentions: DataFrame, entity_type: str = config.ORG_TYPE) -> D
             .select("id", "pos", strip_ws("entity").alias("entity")))
 
 
-def type_names(matcher: EntityMatcher, spark, entity_type: str = config.ORG_TYPE) -> DataFrame:
-    """One-column DataFrame of the dictionary names of a type (small, broadcastable)."""
-    return spark.createDataFrame([(n,) for n in matcher.names_of_type(entity_type)], "name string")
-
-
 def with_typed_names(df: DataFrame, matcher: EntityMatcher, text_col: str = "text",
                      out: str = "orgs", entity_type: str = config.ORG_TYPE) -> DataFrame:
     """Adds `out`: the text's occurrences whose name has `entity_type`, stripped, in order.

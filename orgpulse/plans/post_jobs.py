@@ -12,7 +12,7 @@ from orgpulse.functions.text import post_text as text_of
 from orgpulse.functions.weights import comment_weight, post_weight as weight_of
 from orgpulse.functions.weights import score_weight, time_decay
 from orgpulse.functions import wire
-from orgpulse.operators import analytics, ingest, totals
+from orgpulse.operators import analytics, totals
 from orgpulse.operators.entities import mentions_of, typed_mentions, with_typed_names
 from orgpulse.plans.context import Tables
 from orgpulse.plans.reports import topic_posts

@@ -15,7 +15,7 @@ from orgpulse.functions import wire
 from orgpulse.operators import ingest, report, totals
 from orgpulse.plans.context import Tables
 from orgpulse.plans.scoring import org_occurrences, score_posts, scored_first_arrivals
-from orgpulse.schemas import REPORT_COLUMNS, TOTALS_COLUMNS
+from orgpulse.schemas import REPORT_COLUMNS
 
 
 # ---- shared steps -------------------------------------------------------------

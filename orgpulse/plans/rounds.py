@@ -19,7 +19,6 @@ from orgpulse import config, session
 from orgpulse.functions import wire
 from orgpulse.operators import ingest
 from orgpulse.plans.context import Tables
-from orgpulse.schemas import POST_COLUMNS
 from orgpulse.sources.messages import as_messages
 
 

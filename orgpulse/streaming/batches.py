@@ -18,7 +18,6 @@ from pyspark.sql.window import Window
 from orgpulse import config, session
 from orgpulse.functions.advice import investment_advice
 from orgpulse.operators import report
-from orgpulse.operators.totals import entity_totals
 from orgpulse.plans.context import Tables
 from orgpulse.plans.reports import topic_posts
 from orgpulse.plans.scoring import org_occurrences, score_posts

@@ -4,10 +4,8 @@ import itertools
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import data_dir, sf_dir
-from orgpulse.operators import analytics
 from orgpulse.plans import post_jobs, reports
 
 

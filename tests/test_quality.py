@@ -5,7 +5,6 @@ import json
 import os
 
 import pyarrow.parquet as pq
-import pytest
 
 import brute
 from conftest import data_dir

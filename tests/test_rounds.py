@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from conftest import data_dir
 from orgpulse.plans import rounds

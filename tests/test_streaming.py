@@ -10,7 +10,6 @@ import brute
 from conftest import sf_dir
 from helpers import T0, messages, post_json
 from orgpulse.plans import reports
-from orgpulse.schemas import MESSAGE_SCHEMA
 from orgpulse.streaming import batches, merge, scoring
 from orgpulse.streaming import ingest as stream_ingest
 
