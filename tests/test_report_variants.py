@@ -151,3 +151,13 @@ def test_weekly_sentiment(spark, rules):
         for a, b in zip(weeks, weeks[1:]):
             assert got[(b, e)].previous == got[(a, e)].advice
         assert got[(weeks[0], e)].previous is None
+
+
+def test_advice_groups_follow_report_order(spark):
+    rep = reports.report.build_report(reports.topic_totals(reports.Tables(spark, odd()))).collect()
+    want = {}
+    for r in sorted(rep, key=lambda r: r.rank):
+        want.setdefault(r.advice, []).append(r.entity)
+    got = reports.advice_groups(spark, odd()).collect()
+    assert {(r.advice, r.position, r.entity, r.group_size) for r in got} == {
+        (a, i + 1, e, len(es)) for a, es in want.items() for i, e in enumerate(es)}
