@@ -41,13 +41,22 @@ class SeenIdStore:
             seen.select("id", "first_sent").write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
+        """The table: each id once with its earliest send time."""
         return (self.spark.read.parquet(self.path)
                 .groupBy("id").agg(F.min("first_sent").alias("first_sent")))
 
+    def ids(self) -> DataFrame:
+        """Stored ids, possibly repeated: enough for anti-joins, with no aggregation."""
+        return self.spark.read.parquet(self.path).select("id")
+
     def upsert(self, sent: DataFrame) -> None:
-        """Merge (id, first_sent) rows; rows that change nothing are not written."""
+        """Merge (id, first_sent) rows; rows that change nothing are not written.
+
+        Only the stored rows of the round's ids are aggregated, not the store.
+        """
         fresh = sent.groupBy("id").agg(F.min("first_sent").alias("new_time"))
-        current = self.read()
+        current = (self.spark.read.parquet(self.path).join(fresh.select("id"), "id", "left_semi")
+                   .groupBy("id").agg(F.min("first_sent").alias("first_sent")))
         changed = (fresh.join(current, "id", "left")
                    .where(F.col("first_sent").isNull() | (F.col("new_time") < F.col("first_sent")))
                    .select("id", F.col("new_time").alias("first_sent")))
@@ -90,7 +99,7 @@ class ProducerRound:
             return None, 0
         last = plans.agg(F.max("round")).first()[0]
         plan = plans.where(F.col("round") == last)
-        missing = plan.join(self.store.read(), "id", "left_anti").limit(1).count()
+        missing = plan.join(self.store.ids(), "id", "left_anti").limit(1).count()
         return (last if missing else None), last
 
     def _publish(self, k: int, plan: DataFrame) -> None:
@@ -104,7 +113,7 @@ class ProducerRound:
         pending, last = self._pending()
         k = pending if pending is not None else last + 1
         if pending is None:
-            chosen = choose(self.store.read())
+            chosen = choose(self.store.ids())
             chosen.write.mode("overwrite").parquet(f"{self.folder}/plan/round={k}")
         plan = self.spark.read.parquet(f"{self.folder}/plan/round={k}")
         self._publish(k, plan)
