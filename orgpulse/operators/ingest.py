@@ -152,16 +152,29 @@ def exclude_seen(posts: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def sent_ids(messages: DataFrame) -> DataFrame:
-    """(id, first_sent) of records whose value decodes to a post id."""
-    ids = messages.select(wire.decode_post("value")["id"].alias("id"),
-                          F.col("timestamp").alias("first_sent"))
-    return ids.where(F.col("id").isNotNull())
+    """(id, first_sent) of records; id is NULL where the value has no post id.
+
+    Consumers group by id and drop the NULL id after grouping (see
+    `earliest_per_id`), so the JSON is parsed once per record.
+    """
+    decoded = decode_messages(messages)
+    return decoded.select("id", F.col("timestamp").alias("first_sent"))
+
+
+def earliest_per_id(rows: DataFrame, time_col: str = "first_sent", out: str = "first_sent") -> DataFrame:
+    """Each non-NULL id once with its earliest time.
+
+    The NULL id is dropped by a test on the aggregated value, which Catalyst
+    cannot push below the aggregation into the scan.
+    """
+    t = F.min(F.when(F.col("id").isNotNull(), F.col(time_col)))
+    return rows.groupBy("id").agg(t.alias(out)).where(F.col(out).isNotNull())
 
 
 def merge_seen_ids(seen: DataFrame, new: DataFrame) -> DataFrame:
     """Seen-id table after a round: each id once with its earliest send time."""
     both = seen.select("id", "first_sent").unionByName(new.select("id", "first_sent"))
-    return both.groupBy("id").agg(F.min("first_sent").alias("first_sent"))
+    return earliest_per_id(both)
 
 
 def next_unseen_posts(archive: DataFrame, seen: DataFrame, n: int = 100) -> DataFrame:

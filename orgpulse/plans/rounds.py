@@ -54,7 +54,7 @@ class SeenIdStore:
 
         Only the stored rows of the round's ids are aggregated, not the store.
         """
-        fresh = sent.groupBy("id").agg(F.min("first_sent").alias("new_time"))
+        fresh = ingest.earliest_per_id(sent, "first_sent", "new_time")
         current = (self.spark.read.parquet(self.path).join(fresh.select("id"), "id", "left_semi")
                    .groupBy("id").agg(F.min("first_sent").alias("first_sent")))
         changed = (fresh.join(current, "id", "left")

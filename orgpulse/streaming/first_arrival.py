@@ -17,6 +17,10 @@ def keep_first_arrival(key, batches, state):
     string.  State holds the kept record's order key and contrib.  A record
     that beats the kept one retracts it (sign -1) and adds itself (sign +1).
     """
+    if key[0] is None:
+        for _ in batches:
+            pass
+        return
     kept = tuple(state.get) if state.exists else None
     contribs, signs = [], []
     for pdf in batches:
