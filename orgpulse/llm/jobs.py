@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgpulse import session
-from orgpulse.llm import exact_duplicates, packing, quality, token_files
+from orgpulse.llm import (byte_pairs, exact_duplicates, licenses, near_duplicates, packing, quality, secret_scan,
+                          token_files, vector_search, warc)
 from orgpulse.llm.tokens import vocabulary_path
 from orgpulse.sources.tables import table_path
 
@@ -61,3 +62,58 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays of its group of equal texts."""
     return exact_duplicates.mark_duplicates(read(spark, folder, "documents"), "doc_id", "text")
+
+
+def byte_pair_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Encodes every document, decodes the ids again, and returns digests of both."""
+    ranks = vocabulary_path("byte_bpe_multi_50k.tiktoken")
+    encoded = byte_pairs.encode_documents(read(spark, folder, "documents"), "doc_id", "text", ranks)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def warc_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives every page, reads the archives back and returns one row per capture."""
+    path = session.run_folder(spark, "warc")
+    warc.write_archives(read(spark, folder, "pages"), "page_id", "url", "html", path)
+    captures = warc.assemble_captures(warc.read_records(spark, path, payloads=False))
+    page = F.regexp_extract  # record names end in the page's id
+    return captures.select(
+        page("response.record_id", r":(-?\d+)>$", 1).cast("long").alias("page_id"),
+        F.col("response.payload_bytes").alias("payload_bytes"),
+        F.col("response.payload_digest").alias("payload_digest"),
+        F.col("response.record_type").alias("record_type"),
+        page("response.refers_to", r":(-?\d+)>$", 1).cast("long").alias("refers_to"))
+
+
+def secret_scans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: how many stand openly, and where all of them are."""
+    scanned = read(spark, folder, "documents").select("doc_id", secret_scan.scan_secrets(F.col("text")).alias("found"))
+
+    def count(kind):
+        return F.size(F.filter("found.base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return scanned.select("doc_id", *[count(k) for k in secret_scan.KINDS],
+                          F.sha2(listed("found.base"), 256).alias("base_sha256"),
+                          listed("found.spans").alias("spans"), F.col("found.unopened").alias("unopened"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of near duplicates it belongs to."""
+    return near_duplicates.group_near_duplicates(read(spark, folder, "documents"), "doc_id", "text")
+
+
+def license_scans(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases, labels and score of every document."""
+    return licenses.scan_licenses(read(spark, folder, "documents"), "doc_id", "text")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth, among all others."""
+    return vector_search.nearest(read(spark, folder, "embeddings"), "vec_id", "embedding",
+                                 is_query=F.col("vec_id") % 50 == 0)

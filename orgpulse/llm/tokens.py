@@ -38,10 +38,8 @@ def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     """Ids of a whole text as unsigned 32-bit integers; special tokens are plain text."""
     try:
         return encoding.encode_to_numpy(text, disallowed_special=())
-    except BaseException as e:
-        # The splitter of the encoding runs out of stack in white space of some 100,000 characters.
-        if type(e).__name__ != "PanicException":
-            raise
+    except ValueError:
+        # The encoding's own splitter gives up on white space of some 100,000 characters.
         ids = [i for piece in _split.findall(text) for i in encode_piece(encoding, piece)]
         return np.array(ids, np.uint32)
 
