@@ -48,7 +48,7 @@ def mark_duplicates(documents: DataFrame, key: str, text: str, runs: int = 64, f
     that repeat a key each get a row of their own, and ``kept`` holds for all
     repeats of the document that stays.
     """
-    digests = digest_documents(documents, key, text, runs)
+    digests = digest_documents(documents, key, text, runs).checkpoint()  # so that texts are read once
     best = F.struct((-F.col("length")).alias("shorter"), F.col("key"))
     first = (digests.groupBy("run", "digest", "check")
              .agg(F.min(best).alias("best"), F.count(F.lit(1)).alias("copies")))
