@@ -9,10 +9,12 @@ sketches differ estimates how similar two sets are, most precisely where they
 are very similar, and rules out most chance candidates for the price of an XOR.
 What is left is decided on the full sets.
 
-Links are searched in two steps, so that a band shared by a large group isn't
-expanded into all its pairs.  First every class is compared with the smallest
-class it shares a band with; this ties a group of copies together.  Then only
-classes that share a band but lie in different components so far are compared.
+A band shared by a large group isn't expanded into all its pairs.  In a few
+rounds one class of every band, another one each time, is compared with the
+others, which ties groups of copies together.  Only bands whose classes still
+lie in different components go on.  In the end every remaining class is compared
+with all classes it shares a band with: with the members of a large component in
+blocks that return one link at most, with others pair by pair.
 """
 
 import hashlib
@@ -35,8 +37,12 @@ BANDS, BAND_SAMPLES = 24, 4
 SAMPLES = BANDS * BAND_SAMPLES
 SKETCH_BITS = 256
 
-# Estimates below this are ruled out; a true similarity of 0.8 is estimated so low once in 100 million pairs.
-LEAST_ESTIMATE = 0.45
+# Estimates below this are ruled out; a true similarity of 0.8 is estimated so low about once in a million pairs.
+LEAST_ESTIMATE = 0.55
+
+PIVOT_ROUNDS = 3
+LARGE_COMPONENT = 100  # classes
+_BLOCK_CLASSES = 1000
 
 _rng = np.random.default_rng(20240131)
 _FACTORS = _rng.integers(0, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -169,19 +175,19 @@ def group_near_duplicates(documents: DataFrame, key: str, text: str, percent: in
         .agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("documents"), F.any_value("n_shingles").alias("size"),
              F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch")), f"{folder}/classes")
 
-    in_bands = classes.select("key", F.explode("bands").alias("band"))
-    shared = in_bands.groupBy("band").agg(F.min("key").alias("pivot"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    members = session.write_table(in_bands.join(shared.select("band", "pivot"), "band"), f"{folder}/members")
+    in_bands = classes.select("key", "size", "sketch", F.explode("bands").alias("band"))
+    shared = in_bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    members = session.write_table(in_bands.join(shared.select("band"), "band"), f"{folder}/members")
     sets = session.write_table(full_sets(documents, key, text, members.select("key")), f"{folder}/sets")
 
-    stars = (members.groupBy("key").agg(F.min("pivot").alias("low")).filter("low < key")
-             .select("low", F.col("key").alias("high")))
-    links = similar_pairs(stars, sets, percent).checkpoint()
-    grouped = connected_components(links)
-
-    open_pairs = _pairs_across(members, grouped, classes, percent)
-    links = links.unionByName(similar_pairs(open_pairs, sets, percent))
-    component = connected_components(links).withColumnRenamed("id", "key")
+    component = spark.createDataFrame([], "id long, component long")
+    for turn in range(PIVOT_ROUNDS):
+        pairs = _pairs_with_pivots(_open_members(members, component), turn, percent)
+        component = connected_components(component.union(similar_pairs(pairs, sets, percent)))
+    left = _open_members(members, component).checkpoint()
+    component = connected_components(
+        component.union(similar_pairs(_pairs_in_bands(left, component, classes, percent), sets, percent))
+        .union(_links_to_large(left, component, sets, percent))).withColumnRenamed("id", "key")
 
     groups = (classes.join(component, "key", "left")
               .filter("documents > 1 OR component IS NOT NULL")
@@ -192,24 +198,94 @@ def group_near_duplicates(documents: DataFrame, key: str, text: str, percent: in
                     F.col("key").eqNullSafe(found).alias("kept")))
 
 
-def _pairs_across(members: DataFrame, grouped: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a band but no component so far, and that size and sketch don't rule out.
-
-    In each band the members outside its lowest component are compared with all
-    members, so a band that lies in one component costs nothing.
-    """
-    placed = (members.select("key", "band").join(grouped.withColumnRenamed("id", "key"), "key", "left")
+def _open_members(members: DataFrame, component: DataFrame) -> DataFrame:
+    """Members of the bands that several components share, with their component."""
+    placed = (members.join(component.withColumnRenamed("id", "key"), "key", "left")
               .withColumn("component", F.coalesce("component", "key")))
-    mixed = (placed.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("last"))
-             .filter("main < last").select("band", "main"))
-    placed = (placed.join(mixed, "band")
-              .join(classes.select("key", "size", "sketch"), "key").checkpoint())
-    one = placed.filter("component > main").select("band", *[F.col(c).alias(f"{c}_1") for c in
-                                                             ("key", "component", "size", "sketch")])
-    two = placed.select("band", "main", *[F.col(c).alias(f"{c}_2") for c in ("key", "component", "size", "sketch")])
-    alike = ((F.col("component_1") != F.col("component_2"))
-             & ((F.col("component_2") == F.col("main")) | (F.col("key_1") < F.col("key_2")))
-             & (100 * F.least("size_1", "size_2") >= percent * F.greatest("size_1", "size_2"))
-             & (_differing_bits("sketch_1", "sketch_2") <= largest_difference(LEAST_ESTIMATE)))
-    return (one.join(two, "band").filter(alike)
-            .select(F.least("key_1", "key_2").alias("low"), F.greatest("key_1", "key_2").alias("high")).distinct())
+    mixed = (placed.groupBy("band").agg(F.min("component").alias("first"), F.max("component").alias("last"))
+             .filter("first < last").select("band"))
+    return placed.join(mixed, "band")
+
+
+def _may_be_similar(percent: int) -> Column:
+    """Whether sizes and sketches of two members, named with _1 and _2, leave a link possible."""
+    return ((F.col("component_1") != F.col("component_2"))
+            & (100 * F.least("size_1", "size_2") >= percent * F.greatest("size_1", "size_2"))
+            & (_differing_bits("sketch_1", "sketch_2") <= largest_difference(LEAST_ESTIMATE)))
+
+
+def _side(members: DataFrame, number: int, *more: str) -> DataFrame:
+    return members.select("band", *[F.col(c).alias(f"{c}_{number}") for c in ("key", "component", "size", "sketch", *more)])
+
+
+def _ordered_pairs(joined: DataFrame) -> DataFrame:
+    return joined.select(F.least("key_1", "key_2").alias("low"), F.greatest("key_1", "key_2").alias("high")).distinct()
+
+
+def _pairs_with_pivots(members: DataFrame, turn: int, percent: int) -> DataFrame:
+    """One member of every band, chosen anew each turn, with each of the others."""
+    member = F.struct("key", "component", "size", "sketch")
+    pivots = (members.groupBy("band").agg(F.min_by(member, F.xxhash64("key", F.lit(turn))).alias("pivot"))
+              .select("band", "pivot.*"))
+    return _ordered_pairs(_side(members, 1).join(_side(pivots, 2), "band").filter(_may_be_similar(percent)))
+
+
+def _large_components(component: DataFrame) -> DataFrame:
+    return (component.groupBy("component").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= LARGE_COMPONENT)
+            .select("component", F.ceil(F.col("n") / _BLOCK_CLASSES).cast("int").alias("blocks")))
+
+
+def _pairs_in_bands(members: DataFrame, component: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """All pairs outside large components, each from the first band that it shares."""
+    small = (members.join(_large_components(component), "component", "left_anti")
+             .join(classes.select("key", "bands"), "key"))
+    first_band = F.array_min(F.array_intersect("bands_1", "bands_2")) == F.col("band")
+    return _ordered_pairs(_side(small, 1, "bands").join(_side(small, 2, "bands"), "band")
+                          .filter((F.col("key_1") < F.col("key_2")) & _may_be_similar(percent) & first_band))
+
+
+def _links_to_large(members: DataFrame, component: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links of members to large components that they share a band with, at most one per block."""
+    large = _large_components(component)
+    there = (members.join(large, "component").select("band", F.col("component").alias("large"), "blocks").distinct())
+    asked = (members.select("band", "key", "component").join(there, "band").filter("component != large")
+             .select("key", "large", "blocks").distinct().checkpoint())
+    parts = (asked.groupBy("large", "blocks").agg(F.count(F.lit(1)).alias("n"))
+             .select("large", "blocks", F.ceil(F.col("n") / _BLOCK_CLASSES).cast("int").alias("parts")))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Rows in one of their own shares, and in all shares of the other side."""
+        names = {"blocks": "block", "parts": "part"}
+        return (rows.join(sets, "key")
+                .withColumn(names[own], F.pmod(F.xxhash64("key"), F.col(own)).cast("int"))
+                .withColumn(names[other], F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+                .select(*[F.col(c).alias(c) for c in ("large", "block", "part", "key", "shingles")]))
+
+    inside = dealt(component.select(F.col("id").alias("key"), F.col("component").alias("large")).join(parts, "large"),
+                   "blocks", "parts")
+    outside = dealt(asked.select("key", "large").join(parts, "large"), "parts", "blocks")
+    together = ["large", "block", "part"]
+    return (inside.groupBy(*together).cogroup(outside.groupBy(*together))
+            .applyInArrow(lambda a, b: _first_links(a, b, percent), "low long, high long"))
+
+
+def _first_links(inside: pa.Table, outside: pa.Table, percent: int) -> pa.Table:
+    """One similar row of ``inside``, if there is any, for every row of ``outside``."""
+    low, high = [], []
+    if len(inside) and len(outside):
+        keys, sets = inside["key"].to_numpy(), inside["shingles"].combine_chunks()
+        size = np.diff(sets.offsets.to_numpy())
+        shingles, owner = sets.flatten().to_numpy(), np.repeat(np.arange(len(keys)), size)
+        order = np.argsort(shingles)
+        shingles, owner = shingles[order], owner[order]
+        for key, own in zip(outside["key"].to_pylist(), outside["shingles"]):
+            own = own.values.to_numpy()
+            start, end = (np.searchsorted(shingles, own, side) for side in ("left", "right"))
+            n = end - start
+            at = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+            common = np.bincount(owner[at], minlength=len(keys))
+            similar = np.flatnonzero(100 * common >= percent * (size + len(own) - common))
+            if len(similar):
+                low.append(min(key, keys[similar[0]]))
+                high.append(max(key, keys[similar[0]]))
+    return pa.table({"low": pa.array(low, pa.int64()), "high": pa.array(high, pa.int64())})

@@ -61,6 +61,15 @@ def test_near_duplicates_against_all_pairs(spark):
     assert all(r.n_shingles == sizes[r.doc_id] and r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_groups_beyond_the_size_of_a_large_component(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "LARGE_COMPONENT", 5)
+    monkeypatch.setattr(near_duplicates, "_BLOCK_CLASSES", 7)
+    rows = edited_copies()
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.group_near_duplicates(docs, "doc_id", "text").collect()
+    assert {r.doc_id: r.component_id for r in found} == components_by_all_pairs(rows)
+
+
 def test_near_duplicates_of_the_documents_table(spark):
     docs = read(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "documents").select("doc_id", "text")
     found = near_duplicates.group_near_duplicates(docs, "doc_id", "text").collect()
