@@ -9,6 +9,7 @@ Compared with one row per occurrence, a common word costs one row per block and
 a few bytes per occurrence.
 """
 
+import json
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from orgpulse.llm.tokens import encode_piece, load_encoding, load_ranks
 from orgpulse.llm.words import hash_spans, text_blocks
 
-BLOCK_BYTES = 24 << 20  # text of one block
+BLOCK_BYTES = 14 << 20  # text of one block
 _PART_BYTES = 1 << 20   # text whose words are found together
 _BLOCK_BITS = 33
 
@@ -94,7 +95,7 @@ class Block:
         codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
         characters = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))[offsets]
         starts = split_words(codes, characters)
-        self.parts.append((text, np.append(starts, len(codes))))
+        self.parts.append((text, np.append(starts, len(codes)).astype(np.int32)))
         self.hashes.append(hash_spans(codes + np.uint64(1), starts, np.append(starts[1:], len(codes))))
         self.words_per_text.append(np.diff(np.searchsorted(starts, characters)))
         self.keys.append(keys)
@@ -102,7 +103,9 @@ class Block:
 
     def number_words(self) -> None:
         """Sets the number of every word, and the distinct words' hashes."""
-        self.numbers, self.distinct = pd.factorize(np.concatenate(self.hashes))
+        hashes, self.hashes = np.concatenate(self.hashes), []
+        numbers, self.distinct = pd.factorize(hashes)
+        self.numbers = numbers.astype(np.int32)
         # Both views of a block carry this, so that they can't be joined if they differ.
         self.checksum = int(np.bitwise_xor.reduce(self.distinct, initial=len(self.numbers)).view(np.int64))
 
@@ -139,10 +142,14 @@ def _pack_numbers(numbers: np.ndarray) -> bytes:
 
 
 def _unpack_numbers(packed: bytes) -> np.ndarray:
-    low, high = np.frombuffer(zlib.decompress(packed), "<u2").reshape(2, -1).astype(np.int64)
+    low, high = np.frombuffer(zlib.decompress(packed), "<u2").reshape(2, -1).astype(np.int32)
     return low | high << 16
 
 
+def _pack_json(words: list[str]) -> bytes:
+    return zlib.compress(json.dumps(words, ensure_ascii=False).encode(), 1)
+
+
 def encode_documents(documents: DataFrame, key: str, text: str, ranks: str,
                      block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Every document's key and ``ids`` (array of int) by the rank file ``ranks``.
@@ -166,28 +173,28 @@ def encode_documents(documents: DataFrame, key: str, text: str, ranks: str,
         for block in _blocks(batches, block_bytes):
             bucket = block.distinct % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
-            words = block.distinct_words()[order]
             used, first = np.unique(bucket[order], return_index=True)
+            words = [_pack_json(w.tolist()) for w in np.split(block.distinct_words()[order], first[1:])][:len(used)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(used), block.number)), pa.array(np.full(len(used), block.checksum)),
-                 pa.array(used.astype(np.int32)),
-                 pa.ListArray.from_arrays(np.append(first, len(words)).astype(np.int32), pa.array(words, pa.string()))],
+                 pa.array(used.astype(np.int32)), pa.array(words, pa.binary())],
                 ["block", "checksum", "bucket", "words"])
 
     def encode_words(batches):
         encoding, known = load_encoding(ranks), {}
         for b in batches:
             ids, lengths = [], []
-            for words in b["words"].to_pylist():
+            for packed in b["words"]:
+                words = json.loads(zlib.decompress(packed.as_py()))
                 for w in words:
                     if w not in known:
-                        known[w] = encode_piece(encoding, w)
+                        known[w] = np.array(encode_piece(encoding, w), np.uint32)
                 found = [known[w] for w in words]
-                lengths.append([len(f) for f in found])
-                ids.append([i for f in found for i in f])
+                lengths.append(_pack_numbers(np.array([len(f) for f in found])))
+                ids.append(_pack_numbers(np.concatenate(found)))
             yield pa.RecordBatch.from_arrays(
-                [b["block"], b["checksum"], b["bucket"], pa.array(ids, pa.list_(pa.int32())),
-                 pa.array(lengths, pa.list_(pa.int32()))], ["block", "checksum", "bucket", "ids", "lengths"])
+                [b["block"], b["checksum"], b["bucket"], pa.array(ids, pa.binary()), pa.array(lengths, pa.binary())],
+                ["block", "checksum", "bucket", "ids", "lengths"])
 
     def place_words(batches):
         for block in _blocks(batches, block_bytes):
@@ -203,10 +210,10 @@ def encode_documents(documents: DataFrame, key: str, text: str, ranks: str,
         encoded = encoded.sort_by("bucket")
         if len({*placed["checksum"].to_pylist(), *encoded["checksum"].to_pylist()}) != 1:
             raise ValueError("the documents came in other rows or partitions when they were read again")
-        ids = encoded["ids"].combine_chunks().flatten().to_numpy()
-        lengths = encoded["lengths"].combine_chunks().flatten().to_numpy().astype(np.int64)
+        ids, lengths = (np.concatenate([np.empty(0, np.int32), *map(_unpack_numbers, encoded[c].to_pylist())])
+                        for c in ("ids", "lengths"))
         order = np.argsort(np.frombuffer(b"".join(filter(None, placed["buckets"].to_pylist())), "<u2"), kind="stable")
-        start, length = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+        start, length = np.empty(len(order), np.int32), np.empty(len(order), np.int32)
         start[order], length[order] = np.cumsum(lengths) - lengths, lengths
         found = []
         for packed in placed["numbers"].to_pylist():
@@ -216,9 +223,9 @@ def encode_documents(documents: DataFrame, key: str, text: str, ranks: str,
         return pa.Table.from_arrays([placed[key].combine_chunks(), pa.array(found, result_arrow[1].type)],
                                     schema=result_arrow)
 
-    encoded = (source.mapInArrow(words_of_blocks, "block long, checksum long, bucket int, words array<string>")
+    encoded = (source.mapInArrow(words_of_blocks, "block long, checksum long, bucket int, words binary")
                .repartition("bucket")
-               .mapInArrow(encode_words, "block long, checksum long, bucket int, ids array<int>, lengths array<int>"))
+               .mapInArrow(encode_words, "block long, checksum long, bucket int, ids binary, lengths binary"))
     placed = source.mapInArrow(place_words, placed_schema)
     return (placed.groupBy("block").cogroup(encoded.groupBy("block"))
             .applyInArrow(assemble, result_schema))

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 4 << 20  # texts hashed together; a longer text forms a block of its own
+_ROWS_AT_ONCE = 1000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -70,18 +71,18 @@ def text_blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES
 
     NULL is read as the empty text.
     """
-    if len(column) == 0:
-        return
-    column = pc.fill_null(column.cast(pa.large_string()), "")
-    _, where, values = column.buffers()
-    offsets = np.frombuffer(where, np.int64)[column.offset:column.offset + len(column) + 1]
-    data = np.frombuffer(values, np.uint8) if values else np.empty(0, np.uint8)
-    first = 0
-    while first < len(column):
-        end = int(np.searchsorted(offsets, offsets[first] + max_bytes, "right")) - 1
-        end = min(max(end, first + 1), len(column))
-        yield first, end, data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
-        first = end
+    for start in range(0, len(column), _ROWS_AT_ONCE):
+        part = pc.fill_null(column[start:start + _ROWS_AT_ONCE].cast(pa.large_string()), "")
+        _, where, values = part.buffers()
+        offsets = np.frombuffer(where, np.int64)[part.offset:part.offset + len(part) + 1]
+        data = np.frombuffer(values, np.uint8) if values else np.empty(0, np.uint8)
+        first = 0
+        while first < len(part):
+            end = int(np.searchsorted(offsets, offsets[first] + max_bytes, "right")) - 1
+            end = min(max(end, first + 1), len(part))
+            yield (start + first, start + end, data[offsets[first]:offsets[end]],
+                   offsets[first:end + 1] - offsets[first])
+            first = end
 
 
 def hash_words(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray
