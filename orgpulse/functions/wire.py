@@ -29,12 +29,17 @@ def utf8_text(value) -> Column:
 def json_object(text) -> Column:
     """VARIANT of a text that is exactly one JSON object, else NULL.
 
-    Trailing non-space characters after the object make it invalid.
+    Spark's parser ignores what follows a complete value, so the text is parsed
+    as the only element of an array: anything after the object is then an error
+    or a second element.  Only a text with a bracket of its own could close that
+    array early; it must also parse as the value of an object's field.
     """
     t = _col(text)
-    v = F.try_parse_json(t)
-    whole = t.rlike(r"\}[ \t\n\r]*\z")
-    return F.when(F.schema_of_variant(v).startswith("OBJECT") & whole, v)
+    array = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    v = F.try_variant_get(array, "$[0]", "variant")
+    alone = F.try_variant_get(array, "$[1]", "variant").isNull()
+    closed = ~t.contains("]") | F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}"))).isNotNull()
+    return F.when(F.schema_of_variant(v).startswith("OBJECT") & alone & closed, v)
 
 
 def json_string(v: Column) -> Column:

@@ -10,9 +10,9 @@ LATENESS_BUCKETS = (("<1h", 3600), ("1h-1d", 86400), ("1d-7d", 604800))
 
 
 def utc_day(epoch_seconds) -> F.Column:
-    """UTC calendar date of epoch seconds, independent of the session time zone."""
+    """UTC calendar date of epoch seconds, independent of the session time zone; NULL beyond the calendar."""
     c = F.col(epoch_seconds) if isinstance(epoch_seconds, str) else epoch_seconds
-    return F.date_from_unix_date(F.floor(c / F.lit(86400)).cast("int"))
+    return F.date_from_unix_date(F.floor(c / F.lit(86400)).try_cast("int"))
 
 
 def top_posts_per_entity(pairs: DataFrame, scored: DataFrame, k: int = 3,
@@ -56,35 +56,6 @@ def cooccurrence(sets: DataFrame, scored: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("posts"), F.sum("weight").alias("weight")))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(vertex, component): component = smallest vertex of its connected component.
-
-    Label propagation on DataFrames: each round every vertex takes the smallest
-    label among itself and its neighbours, until no label changes.  Each
-    round's labels are checkpointed to cut the lineage.  Rounds grow with the
-    graph's diameter.
-    """
-    spark = vertices.sparkSession
-    und = (edges.select(F.col("src"), F.col("dst"))
-           .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-           .where(F.col("src") != F.col("dst")).distinct().checkpoint())
-    labels = vertices.select(F.col("vertex"), F.col("vertex").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offers = (und.join(labels.withColumnRenamed("vertex", "src"), "src")
-                  .groupBy(F.col("dst").alias("vertex")).agg(F.min("label").alias("offer")))
-        nxt = (labels.join(offers, "vertex", "left")
-               .select("vertex", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed")))
-        nxt = nxt.checkpoint()
-        changed = nxt.where("changed").limit(1).count()
-        labels = nxt.select("vertex", "label")
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
-
-
 def lateness_bucket(arrived_at="arrived_at", created_utc="created_utc") -> F.Column:
     late = F.unix_micros(F.col(arrived_at)) / F.lit(1e6) - F.col(created_utc)
     out = F.when(F.col(created_utc).isNull(), F.lit("unknown")).when(late < 0, F.lit("future"))

@@ -55,7 +55,9 @@ def trie_regex(names) -> str:
 
     firsts = "".join(_escape(ch) for ch in sorted(root))
     # Cheap first-character test, then the boundary before, then the trie.
-    return "(?=[" + firsts + "])(?<!" + WORD_CHAR_CLASS + ")" + emit(root)
+    # Java looks behind by whole characters only if the look-behind has one beyond 16 bits.
+    boundary_before = "(?<!" + WORD_CHAR_CLASS[:-1] + "\U0001D400])"
+    return "(?=[" + firsts + "])" + boundary_before + emit(root)
 
 
 @dataclass(frozen=True)

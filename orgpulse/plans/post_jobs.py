@@ -13,6 +13,7 @@ from orgpulse.functions.weights import comment_weight, post_weight as weight_of
 from orgpulse.functions.weights import score_weight, time_decay
 from orgpulse.functions import wire
 from orgpulse.operators import analytics, totals
+from orgpulse.operators.components import connected_components
 from orgpulse.operators.entities import mentions_of, typed_mentions, with_typed_names
 from orgpulse.plans.context import Tables
 from orgpulse.plans.reports import topic_posts
@@ -107,7 +108,9 @@ def entity_cooccurrence_components(spark: SparkSession, tables: str, min_posts:
     pairs = analytics.entity_pairs(sets).groupBy("entity_a", "entity_b").count()
     edges = pairs.where(F.col("count") >= min_posts).select(
         F.col("entity_a").alias("src"), F.col("entity_b").alias("dst"))
-    comp = analytics.connected_components(vertices, edges)
+    linked = connected_components(edges).withColumnRenamed("id", "vertex")
+    comp = (vertices.join(linked, "vertex", "left")
+            .select("vertex", F.coalesce("component", "vertex").alias("component")).checkpoint())
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select(F.col("vertex").alias("entity"), "component", "size")
 

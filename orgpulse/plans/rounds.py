@@ -30,11 +30,7 @@ class SeenIdStore:
         self.path = path
 
     def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.path).limit(0).collect()
-            return True
-        except Exception:
-            return False
+        return session.read_if_written(self.spark, self.path) is not None
 
     def initialize(self, seen: DataFrame) -> None:
         if not self.exists():
@@ -87,10 +83,7 @@ class ProducerRound:
         self.store = SeenIdStore(spark, f"{self.folder}/seen_ids")
 
     def _plans(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(f"{self.folder}/plan")
-        except Exception:
-            return None
+        return session.read_if_written(self.spark, f"{self.folder}/plan")
 
     def _pending(self):
         """Number of the last planned round if some of its ids are not yet recorded."""
@@ -98,6 +91,8 @@ class ProducerRound:
         if plans is None:
             return None, 0
         last = plans.agg(F.max("round")).first()[0]
+        if last is None:  # no round has sent anything yet
+            return None, 0
         plan = plans.where(F.col("round") == last)
         missing = plan.join(self.store.ids(), "id", "left_anti").limit(1).count()
         return (last if missing else None), last

@@ -87,7 +87,7 @@ def stream_batch_totals(spark: SparkSession, tables: str, out_dir: str = None) -
     out = session.output_folder(spark, "batch_totals", out_dir)
     (per_batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(f"{out}/batch_totals"))
-    return spark.read.parquet(f"{out}/batch_totals").select(*TOTALS_COLUMNS, "batch")
+    return spark.read.schema(per_batch.schema).parquet(f"{out}/batch_totals").select(*TOTALS_COLUMNS, "batch")
 
 
 def leaderboard(per_batch: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def print_leaderboards(board: DataFrame, n: int = 10) -> None:
     for r in rows:
         if r.batch != current:
             current = r.batch
-            print(f"===== BATCH {current} Weighted Results =====")
+            print(f"Organisations of day {current} by positive weight")
         print(f"{r.rank:>4}  {r.entity}  mentions={r.mentions}  negative={r.negative:.6f}  "
               f"neutral={r.neutral:.6f}  positive={r.positive:.6f}")
 
@@ -156,11 +156,8 @@ class TotalsStore:
         self.path = path.rstrip("/")
 
     def _version(self):
-        try:
-            v = self.spark.read.parquet(f"{self.path}/applied").agg(F.max("v")).first()[0]
-        except Exception:
-            return None
-        return v
+        applied = session.read_if_written(self.spark, f"{self.path}/applied")
+        return None if applied is None else applied.agg(F.max("v")).first()[0]
 
     def read(self) -> DataFrame:
         v = self._version()
@@ -193,23 +190,18 @@ class TotalsStore:
 
 
 def totals_upsert(spark: SparkSession, tables: str, out_dir: str = None) -> DataFrame:
-    """Stored totals after merging the last day's increment into the earlier days'.
+    """Stored totals after merging every day's increment once, in order.
 
-    The store starts as the totals of all days before the last (one merge),
-    then the last day's increment is merged, then merged again as a replay,
+    Each day is a batch of its own, so a later run on the same store merges only
+    the days that it hasn't applied; the last day is merged twice as a replay,
     which changes nothing.
     """
     per_batch = batch_totals(_occurrences(Tables(spark, tables))).persist()
     try:
-        last = per_batch.agg(F.max("batch")).first()[0]
+        days = [r.batch for r in per_batch.select("batch").distinct().orderBy("batch").collect()]
         store = TotalsStore(spark, session.output_folder(spark, "totals_store", out_dir))
-        if last is not None:
-            earlier = per_batch.where(F.col("batch") < F.lit(last)).groupBy("entity").agg(
-                *[F.sum(c).alias(c) for c in SUMS])
-            store.upsert(earlier, "before-" + str(last))
-            increment = per_batch.where(F.col("batch") == F.lit(last)).drop("batch")
-            store.upsert(increment, str(last))
-            store.upsert(increment, str(last))
+        for day in days + days[-1:]:
+            store.upsert(per_batch.where(F.col("batch") == F.lit(day)).drop("batch"), str(day))
         return store.read()
     finally:
         per_batch.unpersist()

@@ -64,12 +64,10 @@ def post_text(title, selftext) -> str:
 
 
 def weight(score, comms_num, created_utc, as_of=AS_OF) -> float:
-    s = score if score is not None else 0
-    c = comms_num if comms_num is not None else 0
-    sw = 1.0 + min(s, 500) / 500.0
-    cw = 1.0 + min(c, 100) / 100.0
-    diff = max(0, as_of - (created_utc or 0))
-    return sw * cw * 2 ** (-diff / 604800)
+    """Product of three factors: votes and replies up to their caps, and a half-life of a week."""
+    factors = [1 + min(value or 0, cap) / cap for value, cap in ((score, 500), (comms_num, 100))]
+    weeks_old = max(as_of - (created_utc or 0), 0) / (7 * 24 * 3600)
+    return math.prod(factors) * math.pow(2, -weeks_old)
 
 
 def polarity(text: str, positive: set, negative: set, limit: int = 512) -> int:
@@ -121,17 +119,12 @@ def entity_totals(posts: dict, dictionary, positive, negative, as_of=AS_OF):
 
 
 def advice(mentions, neg, neu, pos, margin=0.15) -> str:
-    if mentions < 10:
+    """The lead of positive over negative shares decides, once there is enough to go by."""
+    everything = pos + neg + neu
+    if mentions < 10 or not everything:
         return "insufficient"
-    total = pos + neg + neu
-    if total == 0:
-        return "insufficient"
-    pr, nr = pos / total, neg / total
-    if pr - nr > margin:
-        return "Buy"
-    if nr - pr > margin:
-        return "Sell"
-    return "Hold"
+    lead = pos / everything - neg / everything
+    return "Buy" if lead > margin else "Sell" if -lead > margin else "Hold"
 
 
 def report(totals: dict):

@@ -3,7 +3,6 @@ import sys
 import tempfile
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 ROOT = Path(__file__).resolve().parents[1]
@@ -11,18 +10,6 @@ if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
 
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(scale: str = "sf0.001") -> str:
-    return os.path.join(data_dir(), scale)
-
-
-def arrow_rows(scale: str, table: str) -> list:
-    return pq.read_table(os.path.join(sf_dir(scale), f"{table}.parquet")).to_pylist()
-
-
 @pytest.fixture(scope="session")
 def spark():
     from orgpulse.session import build_session

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from conftest import data_dir, sf_dir
+from helpers import data_dir, sf_dir
 from orgpulse.plans import post_jobs, reports
 
 

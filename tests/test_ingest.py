@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import brute
-from conftest import data_dir
+from helpers import data_dir
 from helpers import T0, messages, post_json
 from orgpulse.operators import ingest
 from orgpulse.sources.archive_csv import read_archive_csv, write_archive_csv

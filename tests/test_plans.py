@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import sf_dir
+from helpers import sf_dir
 from orgpulse.plans import ingest_jobs, post_jobs, reports, totals_topic
 from orgpulse.sources.messages import Topic
 from orgpulse.sources.tables import table_path

@@ -4,7 +4,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 import brute
-from conftest import sf_dir
+from helpers import sf_dir
 from orgpulse.functions import text, wire
 from orgpulse.plans import reports
 

@@ -7,7 +7,7 @@ import os
 import pyarrow.parquet as pq
 
 import brute
-from conftest import data_dir
+from helpers import data_dir
 from orgpulse.plans import post_jobs
 
 

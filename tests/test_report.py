@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import arrow_rows, sf_dir
+from helpers import arrow_rows, sf_dir
 import brute
 from orgpulse.plans import reports
 

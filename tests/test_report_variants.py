@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import brute
-from conftest import data_dir
+from helpers import data_dir
 from orgpulse.plans import reports
 
 

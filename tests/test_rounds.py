@@ -3,7 +3,7 @@
 import os
 
 
-from conftest import data_dir
+from helpers import data_dir
 from orgpulse.plans import rounds
 
 

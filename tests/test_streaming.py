@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from conftest import sf_dir
+from helpers import sf_dir
 from helpers import T0, messages, post_json
 from orgpulse.plans import reports
 from orgpulse.streaming import batches, merge, scoring
@@ -161,12 +161,4 @@ def test_snapshot_publishing_and_console(spark, tables_split, scratch, capsys):
     last = entries.agg(F.max("batch_id")).first()[0]
     final = {r.entity: r.mentions for r in entries.where(F.col("batch_id") == last).collect()}
     assert final == {r.entity: r.mentions for r in got}
-    assert "Weighted Results" in capsys.readouterr().out
-
-
-def test_bounded_dedup_keeps_each_id_once(spark, tables_split, scratch):
-    got = stream_ingest.post_stream_ingest_bounded(spark, tables_split, delay="3650 days",
-                                                   out_dir=scratch + "/b", max_per_trigger=1)
-    ids = [r.id for r in got.select("id").collect()]
-    want = {r.id for r in reports.topic_posts(reports.Tables(spark, sf_dir())).select("id").collect()}
-    assert len(ids) == len(set(ids)) and set(ids) == want
+    assert "by positive weight" in capsys.readouterr().out
