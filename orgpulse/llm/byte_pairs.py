@@ -224,7 +224,7 @@ def encode_documents(documents: DataFrame, key: str, text: str, ranks: str,
                                     schema=result_arrow)
 
     encoded = (source.mapInArrow(words_of_blocks, "block long, checksum long, bucket int, words binary")
-               .repartition("bucket")
+               .repartition(buckets, "bucket")
                .mapInArrow(encode_words, "block long, checksum long, bucket int, ids binary, lengths binary"))
     placed = source.mapInArrow(place_words, placed_schema)
     return (placed.groupBy("block").cogroup(encoded.groupBy("block"))

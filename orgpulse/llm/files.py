@@ -1,6 +1,16 @@
 """Opening files of the cluster's storage inside tasks."""
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
+
+
+def deal_out(rows: DataFrame, *by: str) -> DataFrame:
+    """Rows that name large pieces of work, over as many tasks as a shuffle has.
+
+    The number is given, because adaptive execution would put such short rows
+    into one task.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
 
 
 def open_file(uri: str):

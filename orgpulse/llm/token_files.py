@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from orgpulse.llm.files import open_file
+from orgpulse.llm.files import deal_out, open_file
 from orgpulse.llm.tokens import encode_text, load_encoding
 from orgpulse.llm.words import text_blocks
 
@@ -84,9 +84,9 @@ def count_tokens(spark: SparkSession, path: str, separator: int, keyed: bool = T
                                   separator, trailer)
 
     files = spark.read.format("binaryFile").load(path).select("path", "length").filter(F.col("length") > 0)
-    blocks = (files.withColumn("start", F.explode(F.sequence(
-                  F.lit(0).cast("long"), F.floor((F.col("length") - 1) / ID_BYTES), F.lit(block_ids).cast("long"))))
-              .repartition("path", "start"))
+    blocks = deal_out(files.withColumn("start", F.explode(F.sequence(
+        F.lit(0).cast("long"), F.floor((F.col("length") - 1) / ID_BYTES), F.lit(block_ids).cast("long")))),
+        "path", "start")
     found = blocks.mapInArrow(scan, "file string, start long, last_end long, ends array<long>, keys array<long>")
     earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     document = F.col("document")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from orgpulse.llm.files import open_stream
+from orgpulse.llm.files import deal_out, open_stream
 from orgpulse.llm.skew import join_shared
 
 _END = "\r\n"
@@ -30,6 +30,7 @@ _RECORD_END = _END * 2
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URL_CHARACTERS = ":/?#[]@!$&'()*+,;=%~"
 _BATCH_BYTES = 8 << 20
+_PAGES_AT_ONCE = 200
 
 RECORD_SCHEMA = T.StructType([
     T.StructField("record_id", T.StringType()), T.StructField("record_type", T.StringType()),
@@ -68,9 +69,11 @@ def write_archives(pages: DataFrame, key: str, url: str, payload: str, path: str
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for k, address, text, original in zip(*(c.to_pylist() for c in b.columns)):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(capture_records(k, address, text or "", original, date), pa.binary())], ["record"])
+            for start in range(0, len(b), _PAGES_AT_ONCE):
+                rows = zip(*(c.to_pylist() for c in b.slice(start, _PAGES_AT_ONCE).columns))
+                records = [r for k, address, text, original in rows
+                           for r in capture_records(k, address, text or "", original, date)]
+                yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
 
     source = find_revisits(pages.select(F.col(key).cast("long").alias("key"), F.col(url).alias("url"),
                                         F.col(payload).cast("string").alias("payload")),
@@ -139,7 +142,7 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     files = spark.read.format("binaryFile").load(path).select("path", "length").filter(F.col("length") > 0)
-    return files.select("path").repartition("path").mapInArrow(parse, RECORD_SCHEMA)
+    return deal_out(files.select("path"), "path").mapInArrow(parse, RECORD_SCHEMA)
 
 
 def parse_archive(stream) -> Iterator[tuple[dict[str, str], bytes]]:
