@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from orgpulse.llm.tokens import encode_piece, load_encoding, load_ranks
 from orgpulse.llm.words import hash_spans, text_blocks
 
-BLOCK_BYTES = 14 << 20  # text of one block
+BLOCK_BYTES = 6 << 20  # text of one block
 _PART_BYTES = 1 << 20   # text whose words are found together
 _BLOCK_BITS = 33
 
