@@ -62,3 +62,24 @@ def lateness_bucket(arrived_at="arrived_at", created_utc="created_utc") -> F.Col
     for name, bound in LATENESS_BUCKETS:
         out = out.when(late < bound, F.lit(name))
     return out.otherwise(F.lit(">=7d"))
+
+
+def mention_spikes(daily: DataFrame, days: int = 14, least: int = 10, deviations: int = 3) -> DataFrame:
+    """Marks the days on which an entity is mentioned far more often than before.
+
+    `daily` has one row per (day, entity) with its mentions.  ``baseline`` is the
+    mean of the `days` days before, days without a row counting as 0.  A spike
+    has at least `least` mentions and exceeds the baseline by more than
+    `deviations` standard deviations of those days.  The test is done on whole
+    numbers (both sides times `days`, squared), so ties are exact.
+    """
+    before = Window.partitionBy("entity").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    count = F.col("mentions").cast("decimal(18,0)")
+    sums = daily.select("day", "entity", "mentions", count.alias("n"),
+                        F.coalesce(F.sum(F.col("mentions")).over(before), F.lit(0)).cast("decimal(18,0)").alias("total"),
+                        F.coalesce(F.sum(count * count).over(before), F.lit(0)).cast("decimal(36,0)").alias("squares"))
+    excess = (F.col("n") * days - F.col("total")).cast("decimal(18,0)")
+    spread = F.col("squares") * days - F.col("total") * F.col("total")
+    return sums.select("day", "entity", "mentions", (F.col("total").cast("double") / days).alias("baseline"),
+                       ((F.col("mentions") >= least) & (excess > 0)
+                        & (excess * excess > spread * deviations ** 2)).alias("spike"))

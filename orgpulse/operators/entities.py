@@ -24,6 +24,7 @@ from orgpulse.functions.sql import ident, in_list
 from orgpulse.functions.text import WORD_CHAR_CLASS, strip_ws
 
 _END = None
+_GATHERED = 256
 
 
 def _escape(ch: str) -> str:
@@ -97,20 +98,28 @@ class EntityMatcher:
         """Array of struct(pos, name): 0-based code-point offset and matched name."""
         t = F.col(text) if isinstance(text, str) else text
         # Each match is (gap before the name, name); the gap is possessive so
-        # every text position is tried once.  The final pieces hold the tail.
+        # every text position is tried once.  The last piece holds the tail.
         scan = "(?s)((?:(?!" + self.pattern + ").)*+)(" + self.pattern + "|\\z)"
-        gaps = F.regexp_extract_all(t, F.lit(scan), 1)
-        found = F.regexp_extract_all(t, F.lit(scan), 2)
-        names = F.filter(found, lambda n: n != F.lit(""))
-
-        def offset(k):
-            before_gaps = F.aggregate(F.slice(gaps, 1, k + 1), F.lit(0),
-                                      lambda acc, g: acc + F.length(g))
-            before_names = F.aggregate(F.slice(names, 1, k), F.lit(0),
-                                       lambda acc, n: acc + F.length(n))
-            return before_gaps + before_names
-
-        return F.transform(names, lambda n, k: F.struct(offset(k).alias("pos"), n.alias("name")))
+        pieces = F.arrays_zip(F.regexp_extract_all(t, F.lit(scan), 1).alias("gap"),
+                              F.regexp_extract_all(t, F.lit(scan), 2).alias("name"))
+
+        # One pass adds up the lengths.  Appending copies an array, so
+        # occurrences are gathered in short arrays that are joined at the end.
+        def add(acc, piece):
+            start = acc["length"] + F.length(piece["gap"])
+            found = F.array(F.struct(start.alias("pos"), piece["name"].alias("name")))
+            full = F.size(acc["open"]) >= _GATHERED
+            return F.struct((start + F.length(piece["name"])).alias("length"),
+                            F.when(full, F.concat(acc["done"], F.array(acc["open"])))
+                            .otherwise(acc["done"]).alias("done"),
+                            F.when(full, found).otherwise(F.concat(acc["open"], found)).alias("open"))
+
+        none = F.array().cast("array<struct<pos:int,name:string>>")
+        nothing = F.struct(F.lit(0).alias("length"),
+                           F.array().cast("array<array<struct<pos:int,name:string>>>").alias("done"),
+                           none.alias("open"))
+        return F.aggregate(pieces, nothing, add, lambda acc: F.filter(
+            F.flatten(F.concat(acc["done"], F.array(acc["open"]))), lambda o: o["name"] != F.lit("")))
 
 
 def mentions_of(posts: DataFrame, matcher: EntityMatcher, text_col: str = "text") -> DataFrame:

@@ -107,6 +107,21 @@ def listed_report(report: DataFrame, listing: DataFrame) -> DataFrame:
     return rank_by_positive(joined).select(*TOTALS_COLUMNS, "advice", "rank", "tickers")
 
 
+def ticker_report(totals: DataFrame, listing: DataFrame) -> DataFrame:
+    """The report per ticker: `totals` added up over the organisations listed under it.
+
+    An organisation counts once per ticker however often it is listed, and in
+    full under each of its tickers.  Filters and advice apply to the sums.
+    """
+    names = listing.select(strip_ws("entity").alias("entity"), "ticker").distinct()
+    sums = (totals.join(names, "entity").groupBy("ticker")
+            .agg(F.array_sort(F.collect_list("entity")).alias("entities"),
+                 *[F.sum(c).alias(c) for c in TOTALS_COLUMNS[1:]]))
+    kept = with_advice(filter_nonzero_weight(filter_min_mentions(sums)))
+    return global_rank(kept, [F.desc("positive"), F.asc("ticker")]).select(
+        "ticker", "entities", *TOTALS_COLUMNS[1:], "advice", "rank")
+
+
 def advice_groups(report: DataFrame) -> DataFrame:
     """Numbered lists per advice, in report order.
 

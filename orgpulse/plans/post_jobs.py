@@ -125,6 +125,11 @@ def entity_daily_mentions(spark: SparkSession, tables: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("mentions"), F.count_distinct("id").alias("posts")))
 
 
+def mention_spikes(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily mentions per organisation, with the mean of the two weeks before and a spike flag."""
+    return analytics.mention_spikes(entity_daily_mentions(spark, tables).where(F.col("day").isNotNull()))
+
+
 def utc_week(epoch_seconds) -> F.Column:
     """Monday of the UTC week of epoch seconds, as a date."""
     day = analytics.utc_day(epoch_seconds)

@@ -128,6 +128,12 @@ def listed_sentiment_report(spark: SparkSession, tables: str) -> DataFrame:
     return report.listed_report(rep, t.company_listing)
 
 
+def listed_ticker_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The report per stock ticker, over all organisation names that share it."""
+    t = Tables(spark, tables)
+    return report.ticker_report(topic_totals(t), t.company_listing)
+
+
 def advice_groups(spark: SparkSession, tables: str) -> DataFrame:
     t = Tables(spark, tables)
     return report.advice_groups(report.build_report(topic_totals(t)))

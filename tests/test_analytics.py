@@ -1,11 +1,14 @@
 """Analytics jobs against plain-Python statements of their definitions."""
 
+import datetime as dt
 import itertools
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import data_dir, sf_dir
+from orgpulse.operators import analytics
 from orgpulse.plans import post_jobs, reports
 
 
@@ -123,3 +126,14 @@ def test_late_buckets_and_case_variants(spark):
     assert buckets <= {"unknown", "future", "<1h", "1h-1d", "1d-7d", ">=7d"}
     for r in post_jobs.entity_case_variants(spark, d).collect():
         assert r.folded == r.entity.lower()
+
+
+def test_mention_spikes_are_exact(spark):
+    # Made-up counts: seven days with 8 mentions and seven without give baseline 4, deviation 4.
+    day = dt.date(2024, 1, 20)
+    rows = [(day - dt.timedelta(days=2 * i + 1), e, 8) for i in range(7) for e in ("tie", "spike")]
+    rows += [(day, "tie", 16), (day, "spike", 17), (day, "few", 9), (day, "new", 10)]
+    got = {r.entity: (r.baseline, r.spike) for r in analytics.mention_spikes(
+        spark.createDataFrame(rows, "day date, entity string, mentions bigint")).where(
+        F.col("day") == F.lit(day)).collect()}
+    assert got == {"tie": (4.0, False), "spike": (4.0, True), "few": (0.0, False), "new": (0.0, True)}

@@ -8,6 +8,7 @@ import pytest
 
 import brute
 from helpers import data_dir
+from orgpulse.operators import report
 from orgpulse.plans import reports
 
 
@@ -161,3 +162,15 @@ def test_advice_groups_follow_report_order(spark):
     got = reports.advice_groups(spark, odd()).collect()
     assert {(r.advice, r.position, r.entity, r.group_size) for r in got} == {
         (a, i + 1, e, len(es)) for a, es in want.items() for i, e in enumerate(es)}
+
+
+def test_ticker_report_adds_up_names(spark):
+    # Made-up totals and listing, with a repeated row and a name under two tickers.
+    totals = spark.createDataFrame([("Acme", 6, 0.0, 1.0, 4.0), ("Acme Corp.", 5, 0.0, 0.0, 2.0),
+                                    ("Globex", 9, 0.0, 0.0, 9.0)],
+                                   "entity string, mentions bigint, negative double, neutral double, positive double")
+    listing = spark.createDataFrame([("Acme ", "ACM"), ("Acme", "ACM"), ("Acme Corp.", "ACM"), ("Acme Corp.", "ACX"),
+                                     ("Globex", "GLX")], "entity string, ticker string")
+    got = [tuple(r) for r in report.ticker_report(totals, listing).collect()]
+    assert got == [("ACM", ["Acme", "Acme Corp."], 11, 0.0, 1.0, 6.0, "Buy", 1)]
+

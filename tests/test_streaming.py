@@ -10,6 +10,7 @@ import brute
 from helpers import sf_dir
 from helpers import T0, messages, post_json
 from orgpulse.plans import reports
+from orgpulse.sources.messages import Topic, as_messages, write_messages
 from orgpulse.streaming import batches, merge, scoring
 from orgpulse.streaming import ingest as stream_ingest
 
@@ -101,6 +102,50 @@ def test_scorer_retracts_later_arriving_earlier_copy(spark, tmp_path):
     assert r.neutral == 0.0
 
 
+def _lookups(spark, folder):
+    spark.createDataFrame([("Acme", "ORG"), ("Globex", "ORG")], "name string, type string").write.parquet(
+        folder + "/entity_dictionary.parquet")
+    spark.createDataFrame([("rallies", 1), ("plunges", -1)], "word string, polarity int").write.parquet(
+        folder + "/lexicon.parquet")
+
+
+def test_published_posts_flow_to_the_report(spark, scratch):
+    # Made-up posts; the folder transport leaves partition and offset NULL.
+    _lookups(spark, scratch)
+    posts, totals = Topic("investing", path=scratch + "/posts"), Topic("totals", path=scratch + "/totals")
+    values = [(post_json(id=f"p{i}", title="Acme rallies", created_utc=1706659200.0),) for i in range(11)]
+    values += [(b"{broken",)] * 5 + values[:3]
+    write_messages(spark.createDataFrame(values, "value binary").select(*as_messages(F.col("value"))), posts)
+    for _ in range(2):  # the second run finds nothing new
+        got = scoring.stream_sentiment_scoring(spark, scratch, out_dir=scratch + "/sc", posts=posts, totals=totals)
+        assert [tuple(r) for r in got.collect()] == [("Acme", 11, 0.0, 0.0, 11.0)]
+    rep = merge.stream_report(spark, scratch, out_dir=scratch + "/r", topic=totals).collect()
+    assert [(r.entity, r.mentions, r.advice) for r in rep] == [("Acme", 11, "Buy")]
+
+
+def test_late_earlier_copy_publishes_zero_totals(spark, scratch):
+    # Made-up posts: the earlier copy of p1 no longer names Acme.
+    _lookups(spark, scratch)
+    for title, hour in (("Acme", 2), ("Globex", 1)):
+        messages(spark, [(post_json(id="p1", title=title, created_utc=1706659200.0), 0, hour,
+                          T0 + dt.timedelta(hours=hour))]).coalesce(1).write.mode("append").parquet(
+            scratch + "/post_messages.parquet")
+        got = scoring.stream_sentiment_scoring(spark, scratch, out_dir=scratch + "/sc").collect()
+        assert [(r.entity, r.mentions) for r in got] == [(title, 1)]
+    last = merge.decode_entries(spark.read.parquet(scratch + "/sc/aggregated_results")).where("batch_id = 1")
+    assert {(r.entity, r.mentions) for r in last.collect()} == {("Acme", 0), ("Globex", 1)}
+
+
+def test_paced_ingest_reads_at_most_the_limit(spark, scratch):
+    want = _rows(reports.topic_posts(reports.Tables(spark, sf_dir())), [0])
+    got = stream_ingest.stream_paced_ingest(spark, sf_dir(), limit=50, out_dir=scratch)
+    assert _rows(got, [0]) == want
+    sizes = [r["count"] for r in spark.read.parquet(scratch + "/pieces").groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) > 1 and max(sizes) <= 50
+    batches_run = [f for f in os.listdir(scratch + "/_checkpoint_posts/commits") if f.isdigit()]
+    assert len(batches_run) >= len(sizes)
+
+
 def test_merge_snapshots_once(spark, tables_split, scratch):
     got = {r.entity: r for r in merge.stream_merge_totals(spark, tables_split, out_dir=scratch + "/m",
                                                           max_per_trigger=1).collect()}
