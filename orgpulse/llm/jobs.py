@@ -46,8 +46,7 @@ def is_held_out(key: Column) -> Column:
 def quality_weights(spark: SparkSession, folder: str):
     """Quality model learnt from the labelled documents that aren't held out."""
     labels = read(spark, folder, "labels").select("doc_id", "quality").filter(~is_held_out(F.col("doc_id")))
-    labelled = read(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
-    return quality.train(labelled, "text", "quality", "doc_id")
+    return quality.train(read(spark, folder, "documents"), labels, "text", "quality", "doc_id")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,30 +76,35 @@ def logistic(x):
     return 1.0 / (1.0 + np.exp(-np.clip(x, -35.0, 35.0)))
 
 
-def train(labelled: DataFrame, text: str, label: str, key: str, params: Training = Training()) -> np.ndarray:
-    """Weights learnt from rows with a 0/1 label; rows with another or no label are left out.
-
-    Both labels weigh the same in total, however rare one is.  Features are
-    computed where the texts are; one task then learns from at most
-    ``params.max_rows`` sparse rows.  Without labelled rows all weights are 0.
+def train(documents: DataFrame, labels: DataFrame, text: str, label: str, key: str,
+          params: Training = Training()) -> np.ndarray:
+    """Weights learnt from documents with a 0/1 label; those with another or no label are left out.
+
+    Both labels weigh the same in total, however rare one is.  The labelled
+    documents to learn from are chosen before any text is read, so texts stay
+    where they are until their features are computed; one task then learns from
+    at most ``params.max_rows`` sparse rows.  Of documents that repeat a key one
+    counts.  Without labelled documents all weights are 0.
     """
-    sample = (labelled.filter(F.col(label).isin(0, 1))
-              .select(F.xxhash64(F.col(key)).alias("order"), F.col(label).cast("int").alias("label"),
-                      F.coalesce(F.col(text), F.lit("")).alias("text"))
-              .orderBy("order", "text", "label").limit(params.max_rows))
+    order = F.xxhash64(F.col(key))
+    chosen = (labels.filter(F.col(label).isin(0, 1) & F.col(key).isNotNull())
+              .select(F.col(key).alias("key"), order.alias("order"), F.col(label).cast("int").alias("label"))
+              .orderBy("order", "key", "label").limit(params.max_rows))
+    sample = (documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+              .join(F.broadcast(chosen), "key").groupBy("order", "label").agg(F.min("text").alias("text")))
 
     def featurize(batches):
         for b in batches:
             rows = list(document_features(b["text"], params.features))
             yield pa.RecordBatch.from_arrays(
-                [b["order"], b["label"], pa.array([r[0] for r in rows], pa.list_(pa.int64())),
-                 pa.array([r[1] for r in rows], pa.list_(pa.float64()))], ["order", "label", "at", "value"])
+                [b["order"], b["label"], pa.array([r[0] for r in rows], pa.list_(pa.int32())),
+                 pa.array([r[1] for r in rows], pa.list_(pa.float32()))], ["order", "label", "at", "value"])
 
     def learn(batches):
         rows = [r for b in batches for r in zip(
             b["order"].to_pylist(), b["label"].to_pylist(),
             (x.values.to_numpy() for x in b["at"]), (x.values.to_numpy() for x in b["value"]))]
-        rows.sort(key=lambda r: r[0])
+        rows.sort(key=lambda r: r[:2])
         share = np.bincount([r[1] for r in rows], minlength=2) / max(1, len(rows))
         model = FollowTheLeader(params)
         for _ in range(params.passes):
@@ -109,7 +114,7 @@ def train(labelled: DataFrame, text: str, label: str, key: str, params: Training
         at = np.flatnonzero(w)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(w[at])], ["at", "weight"])
 
-    rows = (sample.mapInArrow(featurize, "order long, label int, at array<long>, value array<double>")
+    rows = (sample.mapInArrow(featurize, "order long, label int, at array<int>, value array<float>")
             .repartition(1).mapInArrow(learn, "at long, weight double").toArrow())
     weights = np.zeros(params.features)
     weights[rows["at"].to_numpy()] = rows["weight"].to_numpy()
