@@ -15,15 +15,14 @@ def utc_day(epoch_seconds) -> F.Column:
     return F.date_from_unix_date(F.floor(c / F.lit(86400)).try_cast("int"))
 
 
-def top_posts_per_entity(pairs: DataFrame, scored: DataFrame, k: int = 3,
-                         salt_buckets: int = 32) -> DataFrame:
-    """Per entity, its k heaviest distinct posts (weight desc, id asc), rank 1..k.
+def top_posts_per_entity(posts: DataFrame, k: int = 3, salt_buckets: int = 32) -> DataFrame:
+    """Per entity, its k heaviest posts (weight desc, id asc), rank 1..k.
 
+    `posts` has one row per id with its weight, label and names (`orgs`).
     Two phases keep a popular entity off a single task: first the top k within
     (entity, hash(id) bucket), then the top k of those k * buckets candidates.
     """
-    cand = (pairs.select("entity", "id").distinct()
-            .join(scored.select("id", "weight", "label"), "id")
+    cand = (posts.select("id", "weight", "label", F.explode(F.array_distinct("orgs")).alias("entity"))
             .withColumn("_b", F.pmod(F.xxhash64("id"), F.lit(salt_buckets))))
     order = [F.desc("weight"), F.asc("id")]
     w1 = Window.partitionBy("entity", "_b").orderBy(*order)
@@ -33,26 +32,20 @@ def top_posts_per_entity(pairs: DataFrame, scored: DataFrame, k: int = 3,
             .select("entity", "rank", "id", "weight", "label"))
 
 
-def entity_pairs(sets: DataFrame) -> DataFrame:
-    """(id, entity_a, entity_b) for every unordered pair of a post's distinct entities.
+def entity_pairs(posts: DataFrame, keep=("id",)) -> DataFrame:
+    """`keep`, entity_a and entity_b for every unordered pair of a post's distinct entities.
 
-    A post with k distinct entities gives k(k-1)/2 pairs; k is bounded by the
-    post's own text, and pairs are formed inside the row with array functions.
+    The first name is exploded before the second, so no row ever holds all
+    pairs of a post that names many.
     """
-    n = F.size("entities")
-    idx = F.sequence(F.lit(0), F.greatest(n - 2, F.lit(-1)))
-    pairs = F.flatten(F.transform(
-        F.when(n >= 2, idx).otherwise(F.array().cast("array<int>")),
-        lambda i: F.transform(F.slice("entities", i + 2, n),
-                              lambda b: F.struct(F.element_at("entities", i + 1).alias("a"),
-                                                 b.alias("b")))))
-    return (sets.select("id", F.explode(pairs).alias("p"))
-            .select("id", F.col("p.a").alias("entity_a"), F.col("p.b").alias("entity_b")))
-
-
-def cooccurrence(sets: DataFrame, scored: DataFrame) -> DataFrame:
-    pairs = entity_pairs(sets).join(scored.select("id", "weight"), "id")
-    return (pairs.groupBy("entity_a", "entity_b")
+    first = posts.select(*keep, "entities", F.posexplode("entities").alias("at", "entity_a"))
+    later = F.slice("entities", F.col("at") + 2, F.size("entities"))
+    return first.select(*keep, "entity_a", F.explode(later).alias("entity_b"))
+
+
+def cooccurrence(posts: DataFrame) -> DataFrame:
+    """Number and weight of the posts that name both of two entities."""
+    return (entity_pairs(posts, keep=("weight",)).groupBy("entity_a", "entity_b")
             .agg(F.count(F.lit(1)).alias("posts"), F.sum("weight").alias("weight")))
 
 

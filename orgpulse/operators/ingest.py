@@ -59,13 +59,14 @@ def first_arrivals(decoded: DataFrame) -> DataFrame:
     return first_by(decoded, "id", ["timestamp", "partition", "offset"])
 
 
-def posts_from_messages(messages: DataFrame) -> DataFrame:
+def posts_from_messages(messages: DataFrame, fields=POST_COLUMNS) -> DataFrame:
     """The posts table of a posts topic: one row per id, first arrival kept.
 
-    Columns: the seven post fields, partition, offset, arrived_at.
+    Columns: the post fields, partition, offset, arrived_at.  Only the named
+    `fields` (the id among them) cross the shuffle by id.
     """
-    firsts = first_arrivals(decode_messages(messages))
-    return firsts.select(*POST_COLUMNS, "partition", "offset",
+    firsts = first_arrivals(decode_messages(messages).select("partition", "offset", "timestamp", *fields))
+    return firsts.select(*fields, "partition", "offset",
                          F.col("timestamp").alias("arrived_at"))
 
 

@@ -15,13 +15,14 @@ from orgpulse.functions import wire
 from orgpulse.operators import analytics, totals
 from orgpulse.operators.components import connected_components
 from orgpulse.operators.entities import mentions_of, typed_mentions, with_typed_names
+from orgpulse.operators.ingest import decode_messages
 from orgpulse.plans.context import Tables
 from orgpulse.plans.reports import topic_posts
-from orgpulse.plans.scoring import org_occurrences, score_posts
+from orgpulse.plans.scoring import org_occurrences, score_posts, scored_first_arrivals
 
 
 def _texts(t: Tables) -> DataFrame:
-    return topic_posts(t).select("id", text_of().alias("text"))
+    return topic_posts(t, ("id", "title", "selftext")).select("id", text_of().alias("text"))
 
 
 def post_text(spark: SparkSession, tables: str) -> DataFrame:
@@ -35,7 +36,7 @@ def filter_has_text(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def post_weight(spark: SparkSession, tables: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
-    posts = topic_posts(Tables(spark, tables))
+    posts = topic_posts(Tables(spark, tables), ("id", "score", "comms_num", "created_utc"))
     return posts.select("id", score_weight().alias("score_w"), comment_weight().alias("comment_w"),
                         time_decay(as_of=as_of).alias("decay"), weight_of(as_of=as_of).alias("weight"))
 
@@ -80,6 +81,11 @@ def _scored(t: Tables) -> DataFrame:
     return score_posts(topic_posts(t), t.lexicon_rules)
 
 
+def _scored_names(t: Tables) -> DataFrame:
+    """Per post its label, weight and organisation names (`orgs`), from one pass over the topic."""
+    return scored_first_arrivals(decode_messages(t.post_messages), t.lexicon_rules, t.matcher)
+
+
 def scored_posts(spark: SparkSession, tables: str) -> DataFrame:
     """Each post scored once: text, label, weight and number of ORG occurrences."""
     t = Tables(spark, tables)
@@ -89,15 +95,12 @@ def scored_posts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def top_posts_per_entity(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
-    t = Tables(spark, tables)
-    scored = _scored(t)
-    occ = org_occurrences(scored, t.matcher, keep=("id",))
-    return analytics.top_posts_per_entity(occ, scored, k)
+    return analytics.top_posts_per_entity(_scored_names(Tables(spark, tables)), k)
 
 
 def entity_cooccurrence(spark: SparkSession, tables: str) -> DataFrame:
-    t = Tables(spark, tables)
-    return analytics.cooccurrence(_entity_sets(t), _scored(t))
+    posts = _scored_names(Tables(spark, tables))
+    return analytics.cooccurrence(posts.select("weight", F.array_sort(F.array_distinct("orgs")).alias("entities")))
 
 
 def entity_cooccurrence_components(spark: SparkSession, tables: str, min_posts: int = 2) -> DataFrame:
@@ -175,7 +178,7 @@ def _mention_counts(t: Tables) -> DataFrame:
 
 
 def late_post_counts(spark: SparkSession, tables: str) -> DataFrame:
-    posts = topic_posts(Tables(spark, tables))
+    posts = topic_posts(Tables(spark, tables), ("id", "created_utc"))
     return (posts.select(analytics.lateness_bucket().alias("bucket"))
             .groupBy("bucket").agg(F.count(F.lit(1)).alias("posts")))
 

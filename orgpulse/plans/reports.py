@@ -15,14 +15,14 @@ from orgpulse.functions import wire
 from orgpulse.operators import ingest, report, totals
 from orgpulse.plans.context import Tables
 from orgpulse.plans.scoring import org_occurrences, score_posts, scored_first_arrivals
-from orgpulse.schemas import REPORT_COLUMNS
+from orgpulse.schemas import POST_COLUMNS, REPORT_COLUMNS
 
 
 # ---- shared steps -------------------------------------------------------------
 
-def topic_posts(t: Tables) -> DataFrame:
-    """Posts of the posts topic, one per id (first arrival)."""
-    return ingest.posts_from_messages(t.post_messages)
+def topic_posts(t: Tables, fields=POST_COLUMNS) -> DataFrame:
+    """Posts of the posts topic, one per id (first arrival), with the named post fields."""
+    return ingest.posts_from_messages(t.post_messages, fields)
 
 
 def topic_occurrences(t: Tables, as_of=config.DEFAULT_AS_OF, posts: DataFrame = None,

@@ -32,8 +32,11 @@ def day_batches(posts: DataFrame) -> DataFrame:
     return posts.withColumn("batch", F.date_from_unix_date(day))
 
 
-def _occurrences(t: Tables, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+def _occurrences(t: Tables, as_of=config.DEFAULT_AS_OF, since=None) -> DataFrame:
+    """Organisation occurrences with their day-batch, of the days from `since` on."""
     posts = day_batches(topic_posts(t))
+    if since is not None:
+        posts = posts.where(F.col("batch") >= F.lit(since))
     scored = score_posts(posts, t.lexicon_rules, as_of, keep=("id", "batch"))
     return org_occurrences(scored, t.matcher, keep=("id", "batch", "label", "weight"))
 
@@ -78,7 +81,7 @@ def snapshots(per_batch: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def _batch_posts(t: Tables) -> DataFrame:
-    return day_batches(topic_posts(t)).select("batch")
+    return day_batches(topic_posts(t, ("id",))).select("batch")
 
 
 def stream_batch_totals(spark: SparkSession, tables: str, out_dir: str = None) -> DataFrame:
@@ -114,14 +117,27 @@ def batch_leaderboard(spark: SparkSession, tables: str, show: int = 10) -> DataF
     return board
 
 
-def stream_running_totals(spark: SparkSession, tables: str) -> DataFrame:
+def stream_running_totals(spark: SparkSession, tables: str, out_dir: str = None) -> DataFrame:
     """Cumulative totals after each day-batch for the entities it changed.
 
-    The running state is checkpointed (in the session's checkpoint folder), so
-    later use starts from it rather than from the whole history.
+    The rows are stored by day under `out_dir` and are the running state: a later
+    run on the same folder goes on from each entity's latest row.  It computes the
+    last stored day again, since more posts may have arrived on it, and the days
+    after it; earlier days stay as they are.
     """
-    run = running_totals(batch_totals(_occurrences(Tables(spark, tables))))
-    return run.select(*TOTALS_COLUMNS, "batch").checkpoint()
+    out = f"{session.output_folder(spark, 'running_totals', out_dir)}/running_totals"
+    stored = session.read_if_written(spark, out)
+    last_day = None if stored is None else stored.agg(F.max("batch")).first()[0]
+    per_batch = batch_totals(_occurrences(Tables(spark, tables), since=last_day))
+    if last_day is None:
+        run = running_totals(per_batch)
+    else:
+        state = (stored.where(F.col("batch") < F.lit(last_day)).groupBy("entity")
+                 .agg(F.max_by(F.struct("batch", *SUMS), "batch").alias("latest"))
+                 .select("latest.batch", "entity", *[F.col(f"latest.{c}") for c in SUMS]))
+        run = running_totals(state.unionByName(per_batch)).where(F.col("batch") >= F.lit(last_day))
+    (run.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(out))
+    return spark.read.schema(run.schema).parquet(out).select(*TOTALS_COLUMNS, "batch")
 
 
 def stream_snapshots(spark: SparkSession, tables: str) -> DataFrame:

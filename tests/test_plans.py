@@ -22,11 +22,11 @@ def test_report_runs_without_python(spark):
 
 
 def test_report_shuffles(spark):
-    """Spread of the single-split input, dedup by id, totals by entity: three exchanges."""
+    """Dedup by id and totals by entity: two exchanges."""
     df = reports.entity_sentiment_totals(spark, sf_dir())
     df.collect()
     final = plan_of(df).split("== Initial Plan ==")[0]
-    assert final.count("Exchange") <= 3
+    assert final.count("Exchange") <= 2
     assert "SortMergeJoin" not in final and "CartesianProduct" not in final
 
 
@@ -54,6 +54,19 @@ def test_lookup_tables_become_hash_sets(spark):
     assert "INSET" in df._jdf.queryExecution().optimizedPlan().toString()
 
 
+@pytest.mark.parametrize("job", [post_jobs.entity_cooccurrence, post_jobs.top_posts_per_entity],
+                         ids=lambda f: f.__name__)
+def test_posts_are_scanned_once(spark, job):
+    plan = job(spark, sf_dir())._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
+
+
+@pytest.mark.parametrize("job", [post_jobs.post_weight, post_jobs.late_post_counts], ids=lambda f: f.__name__)
+def test_bodies_stay_out_of_the_dedup(spark, job):
+    plan = job(spark, sf_dir())._jdf.queryExecution().optimizedPlan().toString()
+    assert "selftext" not in plan
+
+
 @pytest.mark.parametrize("job", [
     reports.entity_sentiment_totals, reports.community_sentiment_report, reports.listed_companies,
     reports.advice_groups, post_jobs.entity_cooccurrence, post_jobs.top_posts_per_entity,

@@ -185,6 +185,18 @@ def test_day_batches(spark):
     assert all(r.changed == (r.previous is not None and r.previous != r.advice) for r in hist)
 
 
+def test_running_totals_go_on_from_stored_days(spark, scratch):
+    # Made-up posts: the second delivery completes a stored day and adds another.
+    _lookups(spark, scratch)
+    for hours in ((0, 24, 25), (26, 50)):
+        messages(spark, [(post_json(id=f"p{h}", title="Acme rallies", created_utc=1706659200.0), 0, h,
+                          T0 + dt.timedelta(hours=h)) for h in hours]).write.mode("append").parquet(
+            scratch + "/post_messages.parquet")
+        got = _rows(batches.stream_running_totals(spark, scratch, out_dir=scratch + "/run"), [5, 0])
+    assert got == _rows(batches.stream_running_totals(spark, scratch, out_dir=scratch + "/fresh"), [5, 0])
+    assert len(got) >= 3 and max(r[1] for r in got) == 5
+
+
 def test_totals_upsert_replay(spark, scratch):
     d = sf_dir()
     got = {r.entity: r for r in batches.totals_upsert(spark, d, out_dir=scratch + "/u").collect()}
