@@ -5,7 +5,7 @@ almost like a random rotation does.  The signed axis that it then lies closest
 to is its bucket; each table has a rotation of its own.  A query looks into
 several buckets per table, those of the axes nearest to it, and is compared
 exactly with every vector there, so hashing decides only who is compared.
-Buckets are cut into blocks of bounded size on both sides.
+Large buckets are cut into blocks of bounded size on both sides.
 """
 
 from collections.abc import Iterator
@@ -86,17 +86,25 @@ def nearest(vectors: DataFrame, key: str, vector: str, is_query: Column, k: int
 
 def _search(queries: DataFrame, candidates: DataFrame, k: int, hashing: HashTables,
             block_rows: int = 20_000) -> DataFrame:
-    blocks = [max(1, -(-side.count() // block_rows)) for side in (queries, candidates)]
-    hashed = "width int, bucket int, query_block int, block int, id long, vector array<double>"
+    def assign(side: DataFrame, probes: int) -> DataFrame:
+        return side.mapInArrow(lambda b: _assign(b, hashing, probes), "width int, bucket int, id long, vector array<double>")
 
-    def spread(side: DataFrame, probes: int, own: str, blocks_own: int, other: str, blocks_other: int) -> DataFrame:
-        placed = side.mapInArrow(lambda b: _assign(b, hashing, probes), "width int, bucket int, id long, vector array<double>")
-        return (placed.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(blocks_own)).cast("int"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks_other - 1))))
-                .select(*[c.split()[0] for c in hashed.split(", ")]))
+    def sizes(placed: DataFrame, name: str) -> DataFrame:
+        return (placed.groupBy("width", "bucket")
+                .agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias(name)))
 
-    asked = spread(queries, hashing.probes, "query_block", blocks[0], "block", blocks[1])
-    held = spread(candidates, 1, "block", blocks[1], "query_block", blocks[0])
+    # One row per bucket that both sides use: at most tables x signed axes for each length of vectors.
+    asked, held = assign(queries, hashing.probes), assign(candidates, 1)
+    blocks = sizes(asked, "query_blocks").join(sizes(held, "blocks"), ["width", "bucket"]).checkpoint()
+
+    def spread(placed: DataFrame, own: str, other: str) -> DataFrame:
+        """Rows in one block of their own side, and once for every block of the other."""
+        return (placed.join(F.broadcast(blocks), ["width", "bucket"])
+                .withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s")).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+                .select("width", "bucket", "query_block", "block", "id", "vector"))
+
+    asked, held = spread(asked, "query_block", "block"), spread(held, "block", "query_block")
     together = ["width", "bucket", "query_block", "block"]
     found = (asked.groupBy(*together).cogroup(held.groupBy(*together))
              .applyInArrow(lambda q, c: _compare(q, c, k), "query_id long, id long, score double")
