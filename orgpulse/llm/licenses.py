@@ -2,10 +2,11 @@
 
 A text is reduced to its lower-case words with single spaces between them.  The
 rules are regular expressions on that form: each license's names in each of the
-forms in which notices use them.  A rule is tried only on texts that speak of
-licensing at all and hold the rule's keyword.  Where detections overlap, one
-that lies within another of the same or a higher priority is dropped, so
-"GNU Lesser General Public License" isn't reported as the plain GPL too.
+forms in which notices use them.  A rule is tried only on texts that hold the
+rule's keyword, a word that stands in all of its matches.  Where detections
+overlap, one that lies within another of the same or a higher priority is
+dropped, so "GNU Lesser General Public License" isn't reported as the plain GPL
+too.
 """
 
 from functools import reduce
@@ -23,10 +24,12 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 # A text is searched by the rules only if it has one of these in a word.
 TOPICS = ("licen", "spdx", "gpl", "copyleft", "creativecommons", "cc0", "wtfpl", "domain")
 
-# (label, keyword, name in running text, SPDX identifier), as words.
+# (label, keyword of the name, name in running text, short identifier), as words.
+# The keyword is in every form of the name; that of the identifier is its first word.
 _V = r"(?: version| v)? ?"
 LICENSES = [
-    ("0bsd", "0bsd", r"0bsd|zero clause bsd", r"0bsd"),
+    ("0bsd", "0bsd", r"0bsd", r"0bsd"),
+    ("0bsd", "bsd", r"zero clause bsd(?: licen[cs]e)?", r"zero clause bsd"),
     ("afl-3.0", "academic", rf"academic free license{_V}3(?: 0)?", r"afl 3 0"),
     ("agpl-3.0", "affero", rf"(?:gnu )?affero general public license(?:{_V}3(?: 0)?)?", r"agpl 3 0(?: only| or later)?"),
     ("apache-1.1", "apache", rf"apache(?: software)? license{_V}1 1", r"apache 1 1"),
@@ -35,18 +38,19 @@ LICENSES = [
     ("artistic-2.0", "artistic", rf"artistic license{_V}2(?: 0)?", r"artistic 2 0"),
     ("blueoak-1.0.0", "oak", r"blue oak model license(?: 1 0 0)?", r"blueoak 1 0 0"),
     ("bsd", "bsd", r"bsd(?: style)? licen[cs]e", r"bsd"),
-    ("bsd-2-clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd)(?: licen[cs]e)?", r"bsd 2 clause"),
+    ("bsd-2-clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd)(?: licen[cs]e)?", r"bsd 2 clause"),
+    ("bsd-2-clause", "freebsd", r"freebsd licen[cs]e", r"freebsd"),
     ("bsd-3-clause", "bsd", r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)(?: licen[cs]e)?", r"bsd 3 clause"),
     ("bsd-4-clause", "bsd", r"(?:original bsd|bsd 4 clause|4 clause bsd)(?: licen[cs]e)?", r"bsd 4 clause"),
     ("bsl-1.0", "boost", rf"boost software license(?:{_V}1(?: 0)?)?", r"bsl 1 0"),
     ("busl-1.1", "business", r"business source license(?: 1 1)?", r"busl 1 1"),
     ("cc-by-3.0", "attribution", r"creative commons attribution 3 0(?: \w+)? license", r"cc by 3 0"),
     ("cc-by-4.0", "attribution", r"creative commons attribution 4 0(?: international)?(?: public)?(?: license)?", r"cc by 4 0"),
-    ("cc-by-sa-3.0", "sharealike", r"creative commons attribution share ?alike 3 0(?: \w+)?(?: license)?", r"cc by sa 3 0"),
-    ("cc-by-sa-4.0", "sharealike", r"creative commons attribution share ?alike 4 0(?: international)?(?: license)?", r"cc by sa 4 0"),
-    ("cc-by-nc-4.0", "noncommercial", r"creative commons attribution non ?commercial 4 0(?: international)?", r"cc by nc 4 0"),
-    ("cc-by-nc-sa-4.0", "noncommercial", r"creative commons attribution non ?commercial share ?alike 4 0", r"cc by nc sa 4 0"),
-    ("cc-by-nd-4.0", "noderivatives", r"creative commons attribution no ?derivatives 4 0", r"cc by nd 4 0"),
+    ("cc-by-sa-3.0", "attribution", r"creative commons attribution share ?alike 3 0(?: \w+)?(?: license)?", r"cc by sa 3 0"),
+    ("cc-by-sa-4.0", "attribution", r"creative commons attribution share ?alike 4 0(?: international)?(?: license)?", r"cc by sa 4 0"),
+    ("cc-by-nc-4.0", "attribution", r"creative commons attribution non ?commercial 4 0(?: international)?", r"cc by nc 4 0"),
+    ("cc-by-nc-sa-4.0", "attribution", r"creative commons attribution non ?commercial share ?alike 4 0", r"cc by nc sa 4 0"),
+    ("cc-by-nd-4.0", "attribution", r"creative commons attribution no ?derivatives 4 0", r"cc by nd 4 0"),
     ("cc0-1.0", "cc0", r"cc0(?: 1 0)?(?: universal)?", r"cc0 1 0"),
     ("cddl-1.0", "distribution", rf"common development and distribution license(?:{_V}1 0)?", r"cddl 1 0"),
     ("cecill-2.1", "cecill", r"cecill(?: license)?(?: 2 1)?", r"cecill 2 1"),
@@ -91,21 +95,35 @@ LICENSES = [
     ("zpl-2.1", "zope", r"zope public license(?: version 2 1)?", r"zpl 2 1"),
 ]
 
+# Identifiers that name software or an organisation as well: "available under Ruby" is no notice.
+AMBIGUOUS = {"freebsd", "openssl", "postgresql", "ruby", "w3c", "zlib"}
+
+_GRANTED = r"released|distributed|published|available|provided|covered|redistributed"
+_TERMS = r"(?: the terms(?: and conditions)? of)?(?: the| an?)?"
+
 # (priority, confidence, form); the first priority is the strongest.
 FORMS = [
-    (1, 1.0, r"spdx license identifier (?:{spdx})"),
-    (2, 0.9, r"(?:licen[cs]ed|released|distributed|published|available|provided|covered|redistributed) "
-             r"(?:under|by|according to)(?: the terms(?: and conditions)? of)?(?: the| an?)? (?:{name})"),
+    (1, 1.0, r"spdx license identifier (?:{short})"),
+    (2, 0.9, rf"(?:licen[cs]ed|{_GRANTED}) (?:under|by|according to){_TERMS} (?:{{name}})"),
+    (2, 0.9, rf"licen[cs]ed under{_TERMS}(?: gnu)? (?:{{short}})"),
+    (2, 0.9, rf"(?:{_GRANTED}) under{_TERMS}(?: gnu)? (?:{{clear}})"),
     (3, 0.8, r"(?:licen[cs]e|copying|permission) (?:is |the )?(?:{name})"),
     (4, 0.6, r"(?:{name})"),
 ]
 
 
+def license_rules() -> list[tuple[str, str, int, float, str]]:
+    """(label, keyword, priority, confidence, regular expression) of every form of every license."""
+    return [(label, keyword if "{name}" in form else short.split()[0], priority, confidence,
+             _WORD.format(form.format(name=name, short=short, clear=short)))
+            for label, keyword, name, short in LICENSES for priority, confidence, form in FORMS
+            if "{clear}" not in form or short not in AMBIGUOUS]
+
+
 def signature_rules(spark: SparkSession) -> DataFrame:
-    """Table of all rules: every form of every license."""
-    rows = [(label, keyword, priority, confidence, _WORD.format(form.format(name=name, spdx=spdx)))
-            for label, keyword, name, spdx in LICENSES for priority, confidence, form in FORMS]
-    return spark.createDataFrame(rows, "label string, keyword string, priority int, confidence double, regex string")
+    """Table of all rules."""
+    return spark.createDataFrame(
+        license_rules(), "label string, keyword string, priority int, confidence double, regex string")
 
 
 def normal_words(text: Column) -> Column:
@@ -136,7 +154,7 @@ def detections(documents: DataFrame, key: str, text: str) -> DataFrame:
     ``end`` in the text's normal form.
     """
     rules = signature_rules(documents.sparkSession)
-    keywords = "|".join(sorted({license[1] for license in LICENSES}))
+    keywords = "|".join(sorted({rule[1] for rule in license_rules()}))
     on_topic = reduce(Column.__or__, [F.lower(F.col(text)).contains(topic) for topic in TOPICS])
     about_licenses = documents.filter(on_topic).select(
         F.col(key).alias("key"), normal_words(F.col(text)).alias("words"),
@@ -157,7 +175,7 @@ def detections(documents: DataFrame, key: str, text: str) -> DataFrame:
     before = (Window.partitionBy("row").orderBy("start", F.desc("end"), "priority", "label")
               .rowsBetween(Window.unboundedPreceding, -1))
     covered = F.lit(False)
-    for priority, _, _ in FORMS:
+    for priority in sorted({form[0] for form in FORMS}):
         reach = F.max(F.when(F.col("priority") <= priority, F.col("end"))).over(before)
         covered = F.when(F.col("priority") == priority, F.coalesce(reach >= F.col("end"), F.lit(False))).otherwise(covered)
     return (placed.withColumn("covered", covered).filter(~F.col("covered"))
