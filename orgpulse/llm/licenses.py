@@ -21,9 +21,6 @@ _WORD = r"(?<![^ ])(?:{})(?![^ ])"
 # Phrases that always count, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# A text is searched by the rules only if it has one of these in a word.
-TOPICS = ("licen", "spdx", "gpl", "copyleft", "creativecommons", "cc0", "wtfpl", "domain")
-
 # (label, keyword of the name, name in running text, short identifier), as words.
 # The keyword is in every form of the name; that of the identifier is its first word.
 _V = r"(?: version| v)? ?"
@@ -126,6 +123,15 @@ def signature_rules(spark: SparkSession) -> DataFrame:
         license_rules(), "label string, keyword string, priority int, confidence double, regex string")
 
 
+def any_license() -> str:
+    """Regular expression that finds something in every text in which a rule does.
+
+    Every form ends in a name, or in an identifier after one of two words.
+    """
+    names, shorts = ("|".join(dict.fromkeys(license[i] for license in LICENSES)) for i in (2, 3))
+    return _WORD.format(rf"{names}|(?:identifier|under{_TERMS}(?: gnu)?) (?:{shorts})")
+
+
 def normal_words(text: Column) -> Column:
     """Lower-case words of a text between single spaces; '' for NULL.
 
@@ -155,10 +161,9 @@ def detections(documents: DataFrame, key: str, text: str) -> DataFrame:
     """
     rules = signature_rules(documents.sparkSession)
     keywords = "|".join(sorted({rule[1] for rule in license_rules()}))
-    on_topic = reduce(Column.__or__, [F.lower(F.col(text)).contains(topic) for topic in TOPICS])
-    about_licenses = documents.filter(on_topic).select(
-        F.col(key).alias("key"), normal_words(F.col(text)).alias("words"),
-        F.monotonically_increasing_id().alias("row"))
+    about_licenses = (documents.select(F.col(key).alias("key"), normal_words(F.col(text)).alias("words"))
+                      .filter(F.regexp_like("words", F.lit(any_license())))
+                      .withColumn("row", F.monotonically_increasing_id()))
     matched = (about_licenses
                .withColumn("keyword", F.explode(F.array_distinct(
                    F.regexp_extract_all("words", F.lit(_WORD.format(keywords)), F.lit(0)))))
