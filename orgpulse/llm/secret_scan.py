@@ -2,8 +2,9 @@
 
 A text is the first entry of a worklist.  Every entry is searched, and each
 encoded passage in it (percent signs, Unicode escapes, base64, compressed data
-inside base64) gives another entry, until nothing new appears; a text that was
-seen before isn't searched again, so data that unpacks to itself ends as well.
+inside base64) gives another entry, until nothing new appears; the same text
+from the same place isn't searched again, so data that unpacks to itself ends as
+well.
 Findings in decoded text are reported at the passage of the original text that
 they come from.
 """
@@ -145,7 +146,7 @@ def _from_base64(run: str) -> tuple[str, bool]:
 def scan_text(text: str) -> tuple[list, list, int]:
     """(open findings, all findings, passages too large to open) of one text."""
     base = find_secrets(text)
-    found, unopened, seen = set(base), 0, {text}
+    found, unopened, seen = set(base), 0, set()
     work = [Layer(text, [(0, 0, len(text), True)])] if text else []
     while work:
         layer = work.pop()
@@ -162,8 +163,8 @@ def scan_text(text: str) -> tuple[list, list, int]:
             if inner:
                 decoded.append(Layer(inner, [(0, *layer.locate(*m.span()), False)]))
         for d in decoded:
-            if d.text not in seen:
-                seen.add(d.text)
+            if (d.text, *d.origins) not in seen:
+                seen.add((d.text, *d.origins))
                 work.append(d)
     return base, _in_order(found), unopened
 
