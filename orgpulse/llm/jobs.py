@@ -99,7 +99,7 @@ def secret_scans(spark: SparkSession, folder: str) -> DataFrame:
 
     return scanned.select("doc_id", *[count(k) for k in secret_scan.KINDS],
                           F.sha2(listed("found.base"), 256).alias("base_sha256"),
-                          listed("found.spans").alias("spans"), F.col("found.unopened").alias("unopened"))
+                          listed("found.spans").alias("spans"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

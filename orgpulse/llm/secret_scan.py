@@ -2,19 +2,24 @@
 
 A text is the first entry of a worklist.  Every entry is searched, and each
 encoded passage in it (percent signs, Unicode escapes, base64, compressed data
-inside base64) gives another entry, until nothing new appears; the same text
+inside base64) gives another entry, until nothing new appears; the same content
 from the same place isn't searched again, so data that unpacks to itself ends as
-well.
-Findings in decoded text are reported at the passage of the original text that
-they come from.
+well.  Findings in decoded text are reported at the passage of the original text
+that they come from.
+
+All that is searched for is ASCII, so texts are searched as bytes, one for each
+character; decoded data needn't be text.  Large decoded data lies in temporary
+files that are mapped into memory, so its size isn't limited by memory.
 """
 
-import base64
 import binascii
+import hashlib
+import mmap
 import re
+import tempfile
 import zlib
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -24,37 +29,55 @@ from pyspark.sql import functions as F
 # Kinds of secrets in the order in which findings at one place are listed.
 KINDS = ("assign", "access", "hex")
 
-_ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-                     re.ASCII | re.IGNORECASE)
+_ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+                     re.IGNORECASE)
 _ASSIGN_VALUE = 6  # characters at least
-_ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
-_HEX = re.compile(r"[0-9a-f]{24,}")
+_ACCESS = re.compile(rb"AKIA[A-Z0-9]{16,}")
+_HEX = re.compile(rb"[0-9a-f]{24,}")
 
-_PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-_ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-_URL_SAFE = str.maketrans("-_", "+/")
+# Longer runs are decoded in parts.
+_PERCENT = re.compile(rb"(?:%[0-9A-Fa-f]{2}){1,65536}")
+_ESCAPE = re.compile(rb"(?:\\u[0-9A-Fa-f]{4}){1,65536}")
+_BASE64 = re.compile(rb"[A-Za-z0-9+/_-]{16,}={0,2}")
+_STANDARD = bytes.maketrans(b"-_", b"+/")
 
-# A compressed passage that unpacks to more than this is counted as unopened.
-LARGEST_LAYER = 64 << 20
+_PIECE = 1 << 20  # bytes handled at once
+IN_MEMORY = 16 << 20  # larger decoded data goes to a temporary file
 
 SPANS_TYPE = "array<struct<kind:string,start:int,end:int>>"
 
 
-def find_secrets(text: str) -> list[tuple[str, int, int]]:
-    """(kind, start, end) of the secrets that stand openly in a text, by start, then kind."""
-    found = []
-    if ":" in text or "=" in text:
-        found += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= _ASSIGN_VALUE]
-    found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
-    found += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    return _in_order(found)
+def find_secrets(text: bytes) -> Iterator[tuple[str, int, int]]:
+    """(kind, start, end) of the secrets that stand openly in a text."""
+    yield from (("assign", *m.span()) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= _ASSIGN_VALUE)
+    yield from (("access", *m.span()) for m in _ACCESS.finditer(text))
+    yield from (("hex", *m.span()) for m in _HEX.finditer(text))
 
 
 def _in_order(found) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0]), f[2]))
 
 
+def _gather(pieces: Iterable[bytes]) -> bytes | mmap.mmap:
+    """All pieces in a row; the file behind a large result goes with it."""
+    held, pieces = bytearray(), iter(pieces)
+    for piece in pieces:
+        held += piece
+        if len(held) > IN_MEMORY:
+            with tempfile.TemporaryFile() as file:
+                file.write(held)
+                held.clear()
+                file.writelines(pieces)
+                file.flush()
+                return mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+    return bytes(held)
+
+
+def _pieces(text: bytes, start: int, end: int) -> Iterator[bytes]:
+    for at in range(start, end, _PIECE):
+        yield text[at:min(at + _PIECE, end)]
+
+
 @dataclass
 class Layer:
     """A text and where its stretches come from in the original text.
@@ -63,9 +86,12 @@ class Layer:
     stretch that isn't verbatim maps as a whole.
     """
 
-    text: str
+    text: bytes | mmap.mmap
     origins: list[tuple[int, int, int, bool]]
 
+    def identity(self) -> tuple:
+        return hashlib.blake2b(self.text, digest_size=16).digest(), tuple(self.origins)
+
     def locate(self, start: int, end: int) -> tuple[int, int]:
         first = self.origins[bisect_right(self.origins, start, key=lambda o: o[0]) - 1]
         last = self.origins[bisect_right(self.origins, end - 1, key=lambda o: o[0]) - 1]
@@ -81,96 +107,137 @@ class Layer:
             yield max(here, start) - start, there + skipped * verbatim, there_end, verbatim
             at += 1
 
+    def decoded(self) -> Iterator["Layer"]:
+        """A layer for everything encoded in this one."""
+        yield from _unpacked(self)
+        if self.text.find(b"%") >= 0:
+            yield from _substitute(self, _PERCENT, _from_percent)
+        if self.text.find(b"\\u") >= 0:
+            yield from _substitute(self, _ESCAPE, _from_escapes)
+        for m in _BASE64.finditer(self.text):
+            data = _from_base64(self.text, *m.span())
+            if _is_compressed(data[:2]) or _is_readable(data):
+                yield Layer(data, [(0, *self.locate(*m.span()), False)])
+
 
 def _substitute(layer: Layer, pattern: re.Pattern, decode) -> Iterator[Layer]:
     """The layer with every encoded run replaced by what it stands for."""
-    parts, origins, length, done = [], [], 0, 0
-    for m in pattern.finditer(layer.text):
-        decoded = decode(m[0])
-        if not decoded:
-            continue
-        for start, end, text in ((done, m.start(), layer.text[done:m.start()]), (m.start(), m.end(), decoded)):
-            if not text:
-                continue
-            if start == m.start():
-                origins.append((length, *layer.locate(start, end), False))
-            else:
-                origins += [(length + o[0], *o[1:]) for o in layer.stretch(start, end)]
-            parts.append(text)
-            length += len(text)
-        done = m.end()
-    if parts:
-        origins += [(length + o[0], *o[1:]) for o in layer.stretch(done, len(layer.text))]
-        yield Layer("".join(parts) + layer.text[done:], origins)
-
-
-def _from_percent(run: str) -> str:
-    return bytes.fromhex(run.replace("%", "")).decode("utf-8", "replace")
-
-
-def _from_escapes(run: str) -> str:
-    return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
-
-
-def _readable(data: bytes) -> str:
-    """Data as text if it is printable UTF-8, else the empty text."""
+    if not pattern.search(layer.text):
+        return
+    one_place = len(layer.origins) == 1 and not layer.origins[0][3]
+    origins = layer.origins[:1] if one_place else []
+
+    def parts() -> Iterator[bytes]:
+        length = done = 0
+        for m in pattern.finditer(layer.text):
+            run = decode(m[0])
+            if not one_place:
+                if done < m.start():
+                    origins.extend((length + o[0], *o[1:]) for o in layer.stretch(done, m.start()))
+                origins.append((length + m.start() - done, *layer.locate(*m.span()), False))
+            yield from _pieces(layer.text, done, m.start())
+            yield run
+            length += m.start() - done + len(run)
+            done = m.end()
+        if not one_place and done < len(layer.text):
+            origins.extend((length + o[0], *o[1:]) for o in layer.stretch(done, len(layer.text)))
+        yield from _pieces(layer.text, done, len(layer.text))
+
+    yield Layer(_gather(parts()), origins)
+
+
+def _from_percent(run: bytes) -> bytes:
+    return binascii.unhexlify(run.replace(b"%", b""))
+
+
+def _from_escapes(run: bytes) -> bytes:
+    return binascii.unhexlify(run.replace(b"\\u", b"")).decode("utf-16-be", "replace").encode("latin-1", "replace")
+
+
+def _from_base64(text: bytes, start: int, end: int) -> bytes | mmap.mmap:
+    """What a run of base64 stands for, whatever line breaks are in it."""
+    def parts() -> Iterator[bytes]:
+        rest = b""
+        for piece in _pieces(text, start, end):
+            rest += piece.translate(_STANDARD, b" \t\r\n=")
+            whole = len(rest) & ~3
+            yield binascii.a2b_base64(rest[:whole])
+            rest = rest[whole:]
+        if len(rest) > 1:
+            yield binascii.a2b_base64(rest + b"=" * (4 - len(rest)))
+
+    return _gather(parts())
+
+
+def _is_readable(data: bytes | mmap.mmap) -> bool:
+    """Whether data is printable UTF-8."""
     try:
-        text = data.decode()
+        text = data[:].decode()
     except UnicodeDecodeError:
-        return ""
-    return text if text.replace("\n", "").replace("\r", "").replace("\t", "").isprintable() else ""
+        return False
+    return text.replace("\n", "").replace("\r", "").replace("\t", "").isprintable()
 
 
-def _from_base64(run: str) -> tuple[str, bool]:
-    """(text, whether it was too large to open)."""
-    run = run.rstrip("=").translate(_URL_SAFE)
-    run = run[:len(run) - (len(run) % 4 == 1)]
+def _is_compressed(head: bytes) -> bool:
+    return head == b"\x1f\x8b" or head[:1] == b"\x78" and int.from_bytes(head) % 31 == 0
+
+
+def _unpacked(layer: Layer) -> Iterator[Layer]:
+    """Compressed data that starts where a stretch of the layer does."""
+    done = 0
+    for start, _, _, verbatim in layer.origins:
+        if start >= done and not verbatim and _is_compressed(layer.text[start:start + 2]):
+            used = [start]
+            text = _gather(_unpack(layer.text, start, used))
+            if text:
+                done = used[0]
+                yield Layer(text, [(0, *layer.locate(start, done), False)])
+
+
+def _unpack(data: bytes, start: int, used: list[int]) -> Iterator[bytes]:
+    """Compressed data and what follows it in the same form, until it ends or is damaged.
+
+    ``used[0]`` becomes the end of what was read.
+    """
+    stream = zlib.decompressobj(wbits=47)
     try:
-        data = base64.b64decode(run + "=" * (-len(run) % 4))
-    except binascii.Error:
-        return "", False
-    while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0:
-        unpack = zlib.decompressobj(wbits=47)
-        try:
-            unpacked = unpack.decompress(data, LARGEST_LAYER)
-        except zlib.error:
-            break
-        if unpack.unconsumed_tail:
-            return "", True
-        if unpacked == data:
-            break
-        data = unpacked
-    return _readable(data), False
-
-
-def scan_text(text: str) -> tuple[list, list, int]:
-    """(open findings, all findings, passages too large to open) of one text."""
-    base = find_secrets(text)
-    found, unopened, seen = set(base), 0, set()
-    work = [Layer(text, [(0, 0, len(text), True)])] if text else []
+        for at in range(start, len(data), 4096):
+            piece = data[at:at + 4096]
+            end = at + len(piece)
+            while piece:
+                if stream.eof:
+                    piece = piece.lstrip(b"\0")  # padding between members
+                    if not piece:
+                        break
+                    stream = zlib.decompressobj(wbits=47)
+                yield stream.decompress(piece, _PIECE)
+                piece = stream.unconsumed_tail or stream.unused_data
+                used[0] = end - len(piece)
+        yield stream.flush()
+    except zlib.error:
+        return
+
+
+def scan_text(text: str) -> tuple[list, list]:
+    """(open findings, all findings) of one text."""
+    whole = text.encode("latin-1", "replace")
+    base = _in_order(find_secrets(whole))
+    found, seen = set(base), set()
+    work = [iter([Layer(whole, [(0, 0, len(whole), True)])])]
     while work:
-        layer = work.pop()
-        if layer.text is not text:
-            found.update((kind, *layer.locate(start, end)) for kind, start, end in find_secrets(layer.text))
-        decoded = []
-        if "%" in layer.text:
-            decoded += _substitute(layer, _PERCENT, _from_percent)
-        if "\\u" in layer.text:
-            decoded += _substitute(layer, _ESCAPE, _from_escapes)
-        for m in _BASE64.finditer(layer.text):
-            inner, too_large = _from_base64(m[0])
-            unopened += too_large
-            if inner:
-                decoded.append(Layer(inner, [(0, *layer.locate(*m.span()), False)]))
-        for d in decoded:
-            if (d.text, *d.origins) not in seen:
-                seen.add((d.text, *d.origins))
-                work.append(d)
-    return base, _in_order(found), unopened
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+        elif layer.text and (identity := layer.identity()) not in seen:
+            seen.add(identity)
+            if layer.text is not whole:
+                found.update((kind, *layer.locate(start, end)) for kind, start, end in find_secrets(layer.text))
+            work.append(layer.decoded())
+    return base, _in_order(found)
 
 
 def scan_secrets(text: Column) -> Column:
-    """Struct of ``base`` and ``spans`` (arrays of kind, start, end) and ``unopened``.
+    """Struct of ``base`` and ``spans``, arrays of kind, start, end.
 
     Positions count code points of the original text, the end is exclusive.
     ``base`` are the secrets that stand openly, ``spans`` those and the decoded
@@ -178,13 +245,12 @@ def scan_secrets(text: Column) -> Column:
     """
     spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
-    @F.arrow_udf(f"struct<base:{SPANS_TYPE},spans:{SPANS_TYPE},unopened:int>")
+    @F.arrow_udf(f"struct<base:{SPANS_TYPE},spans:{SPANS_TYPE}>")
     def scan(texts: pa.Array) -> pa.Array:
         rows = [scan_text(t.as_py() or "") for t in texts]
         named = [[[dict(zip(("kind", "start", "end"), f)) for f in r[i]] for r in rows] for i in (0, 1)]
         return pa.StructArray.from_arrays(
-            [pa.array(named[0], spans), pa.array(named[1], spans), pa.array([r[2] for r in rows], pa.int32())],
-            ["base", "spans", "unopened"])
+            [pa.array(named[0], spans), pa.array(named[1], spans)], ["base", "spans"])
 
     return scan(text)
 
