@@ -39,6 +39,9 @@ _HEX = re.compile(rb"[0-9a-f]{24,}")
 _PERCENT = re.compile(rb"(?:%[0-9A-Fa-f]{2}){1,65536}")
 _ESCAPE = re.compile(rb"(?:\\u[0-9A-Fa-f]{4}){1,65536}")
 _BASE64 = re.compile(rb"[A-Za-z0-9+/_-]{16,}={0,2}")
+_LINE = re.compile(rb"[A-Za-z0-9+/_-]+={0,2}")
+_WRAPPED = re.compile(rb"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++"
+                      rb"(?:[ \t]*+(?:\r\n?|\n)[ \t]*+[A-Za-z0-9+/_-]++)++={0,2}")
 _STANDARD = bytes.maketrans(b"-_", b"+/")
 
 _PIECE = 1 << 20  # bytes handled at once
@@ -115,9 +118,10 @@ class Layer:
         if self.text.find(b"\\u") >= 0:
             yield from _substitute(self, _ESCAPE, _from_escapes)
         for m in _BASE64.finditer(self.text):
-            data = _from_base64(self.text, *m.span())
-            if _is_compressed(data[:2]) or _is_readable(data):
-                yield Layer(data, [(0, *self.locate(*m.span()), False)])
+            yield Layer(_from_base64(self.text, *m.span()), [(0, *self.locate(*m.span()), False)])
+        for m in _WRAPPED.finditer(self.text):
+            if m.end() - m.start() > 16:
+                yield from _joined_lines(self, *m.span())
 
 
 def _substitute(layer: Layer, pattern: re.Pattern, decode) -> Iterator[Layer]:
@@ -169,13 +173,23 @@ def _from_base64(text: bytes, start: int, end: int) -> bytes | mmap.mmap:
     return _gather(parts())
 
 
-def _is_readable(data: bytes | mmap.mmap) -> bool:
-    """Whether data is printable UTF-8."""
-    try:
-        text = data[:].decode()
-    except UnicodeDecodeError:
-        return False
-    return text.replace("\n", "").replace("\r", "").replace("\t", "").isprintable()
+def _joined_lines(layer: Layer, start: int, end: int) -> Iterator[Layer]:
+    """Wrapped base64 as one text.
+
+    The first lines may be words that only stand before it.  Where it starts
+    matters only up to whole groups of four characters, so the lines are decoded
+    from the first one of each remainder.
+    """
+    lines, length = [], 0
+    for m in _LINE.finditer(layer.text, start, end):
+        lines.append((length, *m.span()))
+        length += m.end() - m.start()
+    for first in {line[0] % 4: i for i, line in reversed(list(enumerate(lines)))}.values():
+        skipped, at, _ = lines[first]
+        text = _from_base64(layer.text, at, end)
+        origins = [(-(-(n - skipped) * 3 // 4), *layer.locate(a, b), False) for n, a, b in lines[first:]]
+        if text:
+            yield Layer(text, origins)
 
 
 def _is_compressed(head: bytes) -> bool:
