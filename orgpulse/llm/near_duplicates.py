@@ -1,7 +1,7 @@
 """Near duplicates by MinHash bands, odd sketches and exact checks.
 
-A document is the set of its distinct word pairs.  Documents with equal sets
-form one class and are handled as one.  A class has a MinHash sample for each of
+A document is the set of its distinct shingles: runs of two or more words.
+Documents with equal sets form one class and are handled as one.  A class has a MinHash sample for each of
 ``SAMPLES`` hash functions; groups of samples make bands, and classes that agree
 in a band are candidates.  The samples are also folded into an odd sketch: a
 bitmap in which each sample flips one bit.  The number of bits in which two
@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from orgpulse import session
 from orgpulse.llm.skew import join_shared
-from orgpulse.llm.words import SPACED, hash_pairs, hash_words, mix, text_blocks
+from orgpulse.llm.words import SPACED, hash_runs, hash_words, mix, text_blocks
 from orgpulse.operators.components import connected_components
 
 # At a similarity of 0.8 two sets agree in no band with a chance of 3 in a million.
@@ -51,17 +51,19 @@ _NEEDED_BITS = 1 << 23  # size of the bitmap that preselects documents whose set
 _BITMAP_BITS = 1 << 15  # bits in one of Spark's bitmaps
 
 
-def word_pair_sets(column: pa.Array) -> Iterator[np.ndarray]:
-    """Sorted distinct hashes of each text's word pairs.
+def shingle_sets(column: pa.Array, length: int) -> Iterator[np.ndarray]:
+    """Sorted distinct hashes of each text's runs of ``length`` words.
 
-    Words lie between ASCII white space, with A-Z in lower case.  A single word
-    is a set of its own; a text without words has the empty set.
+    Words lie between ASCII white space, with A-Z in lower case.  The words of a
+    shorter text are one shingle; a text without words has the empty set.
     """
     for first, end, data, offsets in text_blocks(column):
         words, start = hash_words(data, offsets, SPACED)
-        pairs = hash_pairs(words)
+        runs = hash_runs(words, length)
         for a, b in zip(start[:-1], start[1:]):
-            yield np.unique(pairs[a:b - 1]) if b - a > 1 else mix(~words[a:b])
+            n = max(1, min(length, b - a))
+            own = runs[n - 1][a:b - n + 1]
+            yield np.unique(own) if n == length else mix(~own)
 
 
 def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +89,7 @@ def largest_difference(least_estimate: float) -> int:
     return int(SKETCH_BITS / 2 * (1 - np.exp((least_estimate - 1) * 4 * SAMPLES / SKETCH_BITS)))
 
 
-def sign_documents(documents: DataFrame, key: str, text: str) -> DataFrame:
+def sign_documents(documents: DataFrame, key: str, text: str, length: int) -> DataFrame:
     """Each document's set size, set identity (NULL for the empty set), bands and sketch."""
     schema = T.StructType([
         T.StructField("key", T.LongType()), T.StructField("n_shingles", T.LongType()),
@@ -98,7 +100,7 @@ def sign_documents(documents: DataFrame, key: str, text: str) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for first, end, _, _ in text_blocks(b[1]):
-                sets = list(word_pair_sets(b[1][first:end]))
+                sets = list(shingle_sets(b[1][first:end], length))
                 full = [i for i, s in enumerate(sets) if len(s)]
                 bands, sketches = [None] * len(sets), [None] * len(sets)
                 if full:
@@ -113,7 +115,7 @@ def sign_documents(documents: DataFrame, key: str, text: str) -> DataFrame:
     return documents.select(F.col(key).cast("long"), F.col(text).cast("string")).mapInArrow(sign, schema)
 
 
-def full_sets(documents: DataFrame, key: str, text: str, needed: DataFrame) -> DataFrame:
+def full_sets(documents: DataFrame, key: str, text: str, length: int, needed: DataFrame) -> DataFrame:
     """(key, shingles) of the documents whose key is in ``needed``.
 
     A bitmap of fixed size, one bit per hashed key, spares reading the words of
@@ -132,7 +134,7 @@ def full_sets(documents: DataFrame, key: str, text: str, needed: DataFrame) -> D
             at = b["bit"].to_numpy()
             b = b.filter(pa.array((marked[at >> 3] >> (at & 7) & 1).astype(bool)))
             for first, end, _, _ in text_blocks(b["text"]):
-                found = [s.view(np.int64) for s in word_pair_sets(b["text"][first:end])]
+                found = [s.view(np.int64) for s in shingle_sets(b["text"][first:end], length)]
                 yield pa.RecordBatch.from_arrays(
                     [b["key"][first:end], pa.array(found, pa.list_(pa.int64()))], ["key", "shingles"])
 
@@ -156,11 +158,11 @@ def _differing_bits(a: str, b: str) -> Column:
     return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
 
 
-def group_near_duplicates(documents: DataFrame, key: str, text: str, percent: int = 80) -> DataFrame:
+def group_near_duplicates(documents: DataFrame, key: str, text: str, percent: int = 80, length: int = 2) -> DataFrame:
     """Every document with the group of near duplicates it belongs to.
 
-    Documents are linked when the word-pair sets overlap in at least ``percent``
-    of their union.  Columns: the key, ``n_shingles`` (size of its set),
+    Documents are linked when their sets of runs of ``length`` words overlap in at
+    least ``percent`` of their union.  Columns: the key, ``n_shingles`` (size of its set),
     ``component_id`` (smallest key that links lead to, its own included) and
     ``kept`` (whether that is its own).  NULL and texts without words are linked
     with nothing.  Keys are integers; rows with a NULL key are linked with
@@ -168,7 +170,7 @@ def group_near_duplicates(documents: DataFrame, key: str, text: str, percent: in
     """
     spark = documents.sparkSession
     folder = session.run_folder(spark, "near_duplicates")
-    signed = session.write_table(sign_documents(documents, key, text), f"{folder}/signatures")
+    signed = session.write_table(sign_documents(documents, key, text, length), f"{folder}/signatures")
 
     classes = session.write_table(
         signed.filter("set_id IS NOT NULL AND key IS NOT NULL").groupBy("set_id")
@@ -178,7 +180,7 @@ def group_near_duplicates(documents: DataFrame, key: str, text: str, percent: in
     in_bands = classes.select("key", "size", "sketch", F.explode("bands").alias("band"))
     shared = in_bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     members = session.write_table(in_bands.join(shared.select("band"), "band"), f"{folder}/members")
-    sets = session.write_table(full_sets(documents, key, text, members.select("key")), f"{folder}/sets")
+    sets = session.write_table(full_sets(documents, key, text, length, members.select("key")), f"{folder}/sets")
 
     component = spark.createDataFrame([], "id long, component long")
     for turn in range(PIVOT_ROUNDS):

@@ -24,8 +24,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of every group of near duplicates."""
-    copies = near_duplicates.group_near_duplicates(docs, "doc_id", "text").filter("NOT kept").select("doc_id")
+    """Keeps one document of every group that shares 80% of its runs of five words."""
+    copies = near_duplicates.group_near_duplicates(docs, "doc_id", "text", length=5).filter("NOT kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -106,6 +106,14 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray
     return hash_spans(_LOWER[data], starts, ends), np.searchsorted(starts, offsets)
 
 
+def hash_runs(hashes: np.ndarray, length: int) -> list[np.ndarray]:
+    """For 1 to ``length`` words in a row, the hashes of all such runs in order."""
+    runs = [hashes]
+    for n in range(1, length):
+        runs.append(mix(runs[-1][:-1] * _BASE + hashes[n:]))
+    return runs
+
+
 def hash_pairs(hashes: np.ndarray) -> np.ndarray:
     """Hash of each word with its successor; one entry fewer than words."""
-    return mix(hashes[:-1] * _BASE + hashes[1:])
+    return hash_runs(hashes, 2)[1]

@@ -8,19 +8,19 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from orgpulse.llm import near_duplicates, vector_search
+from orgpulse.llm import near_duplicates, stages, vector_search
 from orgpulse.llm.jobs import read
 from orgpulse.operators.components import connected_components
 
 
-def word_pairs(text):
+def shingles(text, length=2):
     words = re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(words)} if len(words) == 1 else set(zip(words, words[1:]))
+    return {tuple(words[i:i + length]) for i in range(max(len(words) - length + 1, min(len(words), 1)))}
 
 
-def components_by_all_pairs(rows):
+def components_by_all_pairs(rows, length=2):
     """Smallest linked key of every (key, text), by comparing all pairs."""
-    sets = [(key, word_pairs(text)) for key, text in rows]
+    sets = [(key, shingles(text, length)) for key, text in rows]
     lowest = {key: key for key, _ in rows}
 
     def root(key):
@@ -57,7 +57,7 @@ def test_near_duplicates_against_all_pairs(spark):
     found = near_duplicates.group_near_duplicates(docs.repartition(4), "doc_id", "text").collect()
     expected = components_by_all_pairs(rows)
     assert {r.doc_id: r.component_id for r in found} == expected and len(found) == len(rows)
-    sizes = {k: len(word_pairs(t)) for k, t in rows}
+    sizes = {k: len(shingles(t)) for k, t in rows}
     assert all(r.n_shingles == sizes[r.doc_id] and r.kept == (r.doc_id == r.component_id) for r in found)
 
 
@@ -76,6 +76,12 @@ def test_near_duplicates_of_the_documents_table(spark):
     assert {r.doc_id: r.component_id for r in found} == components_by_all_pairs([tuple(r) for r in docs.collect()])
 
 
+def test_the_near_copy_stage_compares_runs_of_five_words(spark):
+    docs = read(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "documents")
+    groups = components_by_all_pairs([tuple(r) for r in docs.select("doc_id", "text").collect()], 5)
+    assert stages.drop_near_copies(spark, docs, "").count() == len(set(groups.values())) < len(groups)
+
+
 def test_near_duplicates_with_missing_and_repeated_keys(spark):
     text = " ".join(map(str, range(50)))
     docs = spark.createDataFrame([(None, text), (3, text), (3, text), (2, text + " x"), (9, None)], "id long, t string")
