@@ -2,6 +2,8 @@
 
 Each takes ``(spark, docs, folder)`` and works on every row of ``docs``, which
 has the columns of ``documents``; rows without an id are never dropped as copies.
+Copies are dropped row by row, also where rows share an id; for this, ``docs`` has
+to give its rows in the same order each time it is read, as stored tables do.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +19,24 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     return docs.filter(quality.quality_score(F.col("text"), quality_weights(spark, folder)) >= 0.5)
 
 
+def _number_rows(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("_row", F.monotonically_increasing_id())
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the longest document of every group that differs in white space only."""
-    copies = exact_duplicates.mark_duplicates(docs, "doc_id", "text").filter("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = _number_rows(docs)
+    marked = exact_duplicates.mark_duplicates(rows.withColumn("_key", F.struct("doc_id", "_row")), "_key", "text")
+    copies = marked.filter("NOT kept AND _key.doc_id IS NOT NULL").select("_key._row")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of every group that shares 80% of its runs of five words."""
-    copies = near_duplicates.group_near_duplicates(docs, "doc_id", "text", length=5).filter("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = _number_rows(docs)
+    keyed = rows.withColumn("_row", F.when(F.col("doc_id").isNotNull(), F.col("_row")))
+    copies = near_duplicates.group_near_duplicates(keyed, "_row", "text", length=5).filter("NOT kept").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -82,6 +82,15 @@ def test_the_near_copy_stage_compares_runs_of_five_words(spark):
     assert stages.drop_near_copies(spark, docs, "").count() == len(set(groups.values())) < len(groups)
 
 
+@pytest.mark.parametrize("stage", [stages.drop_exact_copies, stages.drop_near_copies])
+def test_copies_are_dropped_by_row(spark, stage):
+    a, b = (" ".join(f"{letter}{i}" for i in range(40)) for letter in "ab")
+    docs = spark.createDataFrame([(3, b), (5, b), (5, a), (7, "twice"), (7, "twice"), (None, a)], "doc_id long, text string")
+    left = [(r.doc_id, r.text) for r in stage(spark, docs.filter("doc_id IS NOT NULL"), "").collect()]
+    assert sorted(text for _, text in left) == sorted([a, b, "twice"])
+    assert (None, a) in [(r.doc_id, r.text) for r in stage(spark, docs, "").collect()]
+
+
 def test_near_duplicates_with_missing_and_repeated_keys(spark):
     text = " ".join(map(str, range(50)))
     docs = spark.createDataFrame([(None, text), (3, text), (3, text), (2, text + " x"), (9, None)], "id long, t string")
