@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orgpulse import session
 from orgpulse.llm import (byte_pairs, exact_duplicates, licenses, near_duplicates, packing, quality, secret_scan,
-                          token_files, vector_search, warc)
+                          simhash, token_files, vector_search, warc)
 from orgpulse.llm.tokens import vocabulary_path
 from orgpulse.sources.tables import table_path
 
@@ -116,3 +116,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth, among all others."""
     return vector_search.nearest(read(spark, folder, "embeddings"), "vec_id", "embedding",
                                  is_query=F.col("vec_id") % 50 == 0)
+
+
+def similar_fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its SimHash fingerprint in hexadecimal digits and its group."""
+    found = simhash.group_similar_fingerprints(read(spark, folder, "documents"), "doc_id", "text")
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

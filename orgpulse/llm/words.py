@@ -103,7 +103,13 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray
     edges = np.flatnonzero(edge)
     is_word = kind[edges] > 0
     starts, ends = edges[is_word], np.append(edges[1:], n)[is_word]
-    return hash_spans(_LOWER[data], starts, ends), np.searchsorted(starts, offsets)
+    hashes, first = np.empty(len(starts), np.uint64), 0
+    while first < len(starts):  # in pieces, as hashing takes several numbers per byte
+        last = max(first + 1, int(np.searchsorted(ends, starts[first] + BLOCK_BYTES, "right")))
+        a = starts[first]
+        hashes[first:last] = hash_spans(_LOWER[data[a:ends[last - 1]]], starts[first:last] - a, ends[first:last] - a)
+        first = last
+    return hashes, np.searchsorted(starts, offsets)
 
 
 def hash_runs(hashes: np.ndarray, length: int) -> list[np.ndarray]:
