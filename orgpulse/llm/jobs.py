@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgpulse import session
-from orgpulse.llm import (byte_pairs, exact_duplicates, licenses, near_duplicates, packing, quality, secret_scan,
-                          simhash, token_files, vector_search, warc)
+from orgpulse.llm import (byte_pairs, exact_duplicates, lexical_search, licenses, near_duplicates, packing, quality,
+                          secret_scan, simhash, token_alignment, token_files, vector_search, warc)
 from orgpulse.llm.tokens import vocabulary_path
 from orgpulse.sources.tables import table_path
 
@@ -122,3 +122,16 @@ def similar_fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its SimHash fingerprint in hexadecimal digits and its group."""
     found = simhash.group_similar_fingerprints(read(spark, folder, "documents"), "doc_id", "text")
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary align in every document."""
+    return token_alignment.align_documents(read(spark, folder, "documents"), "doc_id", "text",
+                                           vocabulary_path("byte_bpe_50k.tiktoken"),
+                                           vocabulary_path("piece_bpe_32k.model"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return lexical_search.search_documents(read(spark, folder, "documents"), "doc_id", "text",
+                                           read(spark, folder, "benchmark"), "item_id", "text")
