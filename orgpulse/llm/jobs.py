@@ -84,7 +84,11 @@ def warc_captures(spark: SparkSession, folder: str) -> DataFrame:
         F.col("response.payload_bytes").alias("payload_bytes"),
         F.col("response.payload_digest").alias("payload_digest"),
         F.col("response.record_type").alias("record_type"),
-        page("response.refers_to", r":(-?\d+)>$", 1).cast("long").alias("refers_to"))
+        page("response.refers_to", r":(-?\d+)>$", 1).cast("long").alias("refers_to"),
+        F.col("response.target_uri").alias("url"),
+        F.substring_index("request.http_head", "\r\n", 1).alias("request_line"),
+        F.substring_index("response.http_head", "\r\n", 1).alias("status_line"),
+        F.transform("metadata", lambda m: F.decode(m["payload"], "UTF-8")).alias("metadata"))
 
 
 def secret_scans(spark: SparkSession, folder: str) -> DataFrame:

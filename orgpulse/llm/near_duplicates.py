@@ -9,10 +9,10 @@ sketches differ estimates how similar two sets are, most precisely where they
 are very similar, and rules out most chance candidates for the price of an XOR.
 What is left is decided on the full sets.
 
-A band shared by a large group isn't expanded into all its pairs.  In a few
-rounds one class of every band, another one each time, is compared with the
-others, which ties groups of copies together.  Only bands whose classes still
-lie in different components go on.  In the end every remaining class is compared
+A band shared by a large group isn't expanded into all its pairs.  First a few
+classes of every band are its pivots, and each class is compared with the pivots
+that look most like it, which ties groups of copies together.  Only bands whose
+classes still lie in different components go on.  Every class left is compared
 with all classes it shares a band with: with the members of a large component in
 blocks that return one link at most, with others pair by pair.
 """
@@ -40,7 +40,7 @@ SKETCH_BITS = 256
 # Estimates below this are ruled out; a true similarity of 0.8 is estimated so low about once in a million pairs.
 LEAST_ESTIMATE = 0.55
 
-PIVOT_ROUNDS = 3
+PIVOTS = 3
 LARGE_COMPONENT = 100  # classes
 _BLOCK_CLASSES = 1000
 
@@ -168,8 +168,7 @@ def group_near_duplicates(documents: DataFrame, key: str, text: str, percent: in
     with nothing.  Keys are integers; rows with a NULL key are linked with
     nothing as well, and rows that repeat a key share the group of one of them.
     """
-    spark = documents.sparkSession
-    folder = session.run_folder(spark, "near_duplicates")
+    folder = session.run_folder(documents.sparkSession, "near_duplicates")
     signed = session.write_table(sign_documents(documents, key, text, length), f"{folder}/signatures")
 
     classes = session.write_table(
@@ -182,10 +181,7 @@ def group_near_duplicates(documents: DataFrame, key: str, text: str, percent: in
     members = session.write_table(in_bands.join(shared.select("band"), "band"), f"{folder}/members")
     sets = session.write_table(full_sets(documents, key, text, length, members.select("key")), f"{folder}/sets")
 
-    component = spark.createDataFrame([], "id long, component long")
-    for turn in range(PIVOT_ROUNDS):
-        pairs = _pairs_with_pivots(_open_members(members, component), turn, percent)
-        component = connected_components(component.union(similar_pairs(pairs, sets, percent)))
+    component = connected_components(similar_pairs(_pairs_with_pivots(members, percent), sets, percent))
     left = _open_members(members, component).checkpoint()
     component = connected_components(
         component.union(similar_pairs(_pairs_in_bands(left, component, classes, percent), sets, percent))
@@ -224,12 +220,16 @@ def _ordered_pairs(joined: DataFrame) -> DataFrame:
     return joined.select(F.least("key_1", "key_2").alias("low"), F.greatest("key_1", "key_2").alias("high")).distinct()
 
 
-def _pairs_with_pivots(members: DataFrame, turn: int, percent: int) -> DataFrame:
-    """One member of every band, chosen anew each turn, with each of the others."""
-    member = F.struct("key", "component", "size", "sketch")
-    pivots = (members.groupBy("band").agg(F.min_by(member, F.xxhash64("key", F.lit(turn))).alias("pivot"))
-              .select("band", "pivot.*"))
-    return _ordered_pairs(_side(members, 1).join(_side(pivots, 2), "band").filter(_may_be_similar(percent)))
+def _pairs_with_pivots(members: DataFrame, percent: int) -> DataFrame:
+    """Every member with the most similar first, second and third pivot of its bands."""
+    member = F.struct("key", F.col("key").alias("component"), "size", "sketch")
+    pivots = (members.groupBy("band")
+              .agg(F.array(*[F.min_by(member, F.xxhash64("key", F.lit(n))) for n in range(PIVOTS)]).alias("pivots"))
+              .select("band", F.posexplode("pivots").alias("n", "pivot")).select("band", "n", "pivot.*"))
+    likeness = F.struct(_differing_bits("sketch_1", "sketch_2"), "key_2")
+    return _ordered_pairs(_side(members.withColumn("component", F.col("key")), 1).join(_side(pivots, 2, "n"), "band")
+                          .filter(_may_be_similar(percent))
+                          .groupBy("key_1", "n_2").agg(F.min_by("key_2", likeness).alias("key_2")))
 
 
 def _large_components(component: DataFrame) -> DataFrame:
@@ -239,7 +239,7 @@ def _large_components(component: DataFrame) -> DataFrame:
 
 def _pairs_in_bands(members: DataFrame, component: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """All pairs outside large components, each from the first band that it shares."""
-    small = (members.join(_large_components(component), "component", "left_anti")
+    small = (join_shared(members, _large_components(component), "component", "key", "left_anti")
              .join(classes.select("key", "bands"), "key"))
     first_band = F.array_min(F.array_intersect("bands_1", "bands_2")) == F.col("band")
     return _ordered_pairs(_side(small, 1, "bands").join(_side(small, 2, "bands"), "band")
@@ -249,7 +249,8 @@ def _pairs_in_bands(members: DataFrame, component: DataFrame, classes: DataFrame
 def _links_to_large(members: DataFrame, component: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links of members to large components that they share a band with, at most one per block."""
     large = _large_components(component)
-    there = (members.join(large, "component").select("band", F.col("component").alias("large"), "blocks").distinct())
+    there = (join_shared(members, large, "component", "key", "inner")
+             .select("band", F.col("component").alias("large"), "blocks").distinct())
     asked = (members.select("band", "key", "component").join(there, "band").filter("component != large")
              .select("key", "large", "blocks").distinct().checkpoint())
     parts = (asked.groupBy("large", "blocks").agg(F.count(F.lit(1)).alias("n"))
@@ -263,9 +264,9 @@ def _links_to_large(members: DataFrame, component: DataFrame, sets: DataFrame, p
                 .withColumn(names[other], F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
                 .select(*[F.col(c).alias(c) for c in ("large", "block", "part", "key", "shingles")]))
 
-    inside = dealt(component.select(F.col("id").alias("key"), F.col("component").alias("large")).join(parts, "large"),
-                   "blocks", "parts")
-    outside = dealt(asked.select("key", "large").join(parts, "large"), "parts", "blocks")
+    placed = component.select(F.col("id").alias("key"), F.col("component").alias("large"))
+    inside = dealt(join_shared(placed, parts, "large", "key", "inner"), "blocks", "parts")
+    outside = dealt(join_shared(asked.select("key", "large"), parts, "large", "key", "inner"), "parts", "blocks")
     together = ["large", "block", "part"]
     return (inside.groupBy(*together).cogroup(outside.groupBy(*together))
             .applyInArrow(lambda a, b: _first_links(a, b, percent), "low long, high long"))

@@ -4,7 +4,8 @@ A text is the first entry of a worklist.  Every entry is searched, and each
 encoded passage in it (percent signs, Unicode escapes, base64, compressed data
 inside base64) gives another entry, until nothing new appears; the same content
 from the same place isn't searched again, so data that unpacks to itself ends as
-well.  Findings in decoded text are reported at the passage of the original text
+well.  Signs and escapes that are encoded over and over are decoded once, and then
+in one pass down to the last level, so deep nesting costs no more than length.  Findings in decoded text are reported at the passage of the original text
 that they come from.
 
 All that is searched for is ASCII, so texts are searched as bytes, one for each
@@ -38,6 +39,9 @@ _HEX = re.compile(rb"[0-9a-f]{24,}")
 # Longer runs are decoded in parts.
 _PERCENT = re.compile(rb"(?:%[0-9A-Fa-f]{2}){1,65536}")
 _ESCAPE = re.compile(rb"(?:\\u[0-9A-Fa-f]{4}){1,65536}")
+_CODE = re.compile(rb"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}")
+_UNFINISHED = re.compile(rb"%[0-9A-Fa-f]?|\\(?:u[0-9A-Fa-f]{0,3})?")
+_SPECIAL = re.compile(rb"[%\\]")
 _BASE64 = re.compile(rb"[A-Za-z0-9+/_-]{16,}={0,2}")
 _LINE = re.compile(rb"[A-Za-z0-9+/_-]+={0,2}")
 _WRAPPED = re.compile(rb"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++"
@@ -86,11 +90,13 @@ class Layer:
     """A text and where its stretches come from in the original text.
 
     ``origins`` holds (start here, start there, end there, verbatim) in order; a
-    stretch that isn't verbatim maps as a whole.
+    stretch that isn't verbatim maps as a whole.  ``steps`` tells whether percent signs
+    and escapes were decoded once (1) or down to the last level (2).
     """
 
     text: bytes | mmap.mmap
     origins: list[tuple[int, int, int, bool]]
+    steps: int = 0
 
     def identity(self) -> tuple:
         return hashlib.blake2b(self.text, digest_size=16).digest(), tuple(self.origins)
@@ -113,10 +119,12 @@ class Layer:
     def decoded(self) -> Iterator["Layer"]:
         """A layer for everything encoded in this one."""
         yield from _unpacked(self)
-        if self.text.find(b"%") >= 0:
+        if self.steps == 0 and self.text.find(b"%") >= 0:
             yield from _substitute(self, _PERCENT, _from_percent)
-        if self.text.find(b"\\u") >= 0:
+        if self.steps == 0 and self.text.find(b"\\u") >= 0:
             yield from _substitute(self, _ESCAPE, _from_escapes)
+        if self.steps == 1 and _CODE.search(self.text):
+            yield _resolve(self)
         for m in _BASE64.finditer(self.text):
             yield Layer(_from_base64(self.text, *m.span()), [(0, *self.locate(*m.span()), False)])
         for m in _WRAPPED.finditer(self.text):
@@ -147,7 +155,62 @@ def _substitute(layer: Layer, pattern: re.Pattern, decode) -> Iterator[Layer]:
             origins.extend((length + o[0], *o[1:]) for o in layer.stretch(done, len(layer.text)))
         yield from _pieces(layer.text, done, len(layer.text))
 
-    yield Layer(_gather(parts()), origins)
+    yield Layer(_gather(parts()), origins, 1)
+
+
+def _resolve(layer: Layer) -> Layer:
+    """The layer with all percent signs and escapes decoded, also those that decoding brings forth.
+
+    Text is moved to ``out`` character by character where a code may be complete, and
+    as a whole elsewhere.  ``opened`` has the codes that still lack characters, each
+    with its place in ``out`` and in the layer; what a code stands for may complete the
+    one before it.
+    """
+    text, moved, origins = layer.text, [], []
+
+    def parts() -> Iterator[bytes]:
+        out, given, opened, at = bytearray(), 0, [], 0
+        while at < len(text):
+            if not opened:
+                special = _SPECIAL.search(text, at)
+                end = special.start() if special else len(text)
+                if at < end:
+                    moved.append((given + len(out), at, None))
+                    for piece in (out, *_pieces(text, at, end)):
+                        yield bytes(piece)
+                    given += len(out) + end - at
+                    out.clear()
+                    at = end
+                    continue
+            moved.append((given + len(out), at, at + 1))
+            out.append(text[at])
+            place, start = len(out) - 1, at
+            at += 1
+            while True:
+                if out[place] in b"%\\":
+                    opened.append((place, start))
+                if not opened:
+                    break
+                place, start = opened[-1]
+                code = out[place:]
+                if not _CODE.fullmatch(code):
+                    if not _UNFINISHED.fullmatch(code):
+                        opened.clear()
+                    break
+                opened.pop()
+                out[place:] = _from_percent(code) if code[:1] == b"%" else _from_escapes(code)
+                while moved and moved[-1][0] >= given + place:
+                    moved.pop()
+                moved.append((given + place, start, at))
+        yield bytes(out)
+
+    resolved = _gather(parts())
+    for (here, start, end), (following, *_) in zip(moved, [*moved[1:], (len(resolved),)]):
+        if end is None:
+            origins.extend((here + o[0], *o[1:]) for o in layer.stretch(start, start + following - here))
+        else:
+            origins.append((here, *layer.locate(start, end), False))
+    return Layer(resolved, origins, 2)
 
 
 def _from_percent(run: bytes) -> bytes:
@@ -155,6 +218,7 @@ def _from_percent(run: bytes) -> bytes:
 
 
 def _from_escapes(run: bytes) -> bytes:
+    """One byte for each character; a lone half of a pair gives one as well."""
     return binascii.unhexlify(run.replace(b"\\u", b"")).decode("utf-16-be", "replace").encode("latin-1", "replace")
 
 

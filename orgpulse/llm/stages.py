@@ -20,23 +20,28 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def _number_rows(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("_row", F.monotonically_increasing_id())
+    """(row, doc_id, text, document): every row with a number, its columns packed in ``document``."""
+    return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text",
+                       F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+
+
+def _without(rows: DataFrame, copies: DataFrame) -> DataFrame:
+    return rows.join(copies, "row", "left_anti").select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the longest document of every group that differs in white space only."""
     rows = _number_rows(docs)
-    marked = exact_duplicates.mark_duplicates(rows.withColumn("_key", F.struct("doc_id", "_row")), "_key", "text")
-    copies = marked.filter("NOT kept AND _key.doc_id IS NOT NULL").select("_key._row")
-    return rows.join(copies, "_row", "left_anti").select(docs.columns)
+    marked = exact_duplicates.mark_duplicates(rows.select(F.struct("doc_id", "row").alias("key"), "text"), "key", "text")
+    return _without(rows, marked.filter("NOT kept AND key.doc_id IS NOT NULL").select("key.row"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of every group that shares 80% of its runs of five words."""
     rows = _number_rows(docs)
-    keyed = rows.withColumn("_row", F.when(F.col("doc_id").isNotNull(), F.col("_row")))
-    copies = near_duplicates.group_near_duplicates(keyed, "_row", "text", length=5).filter("NOT kept").select("_row")
-    return rows.join(copies, "_row", "left_anti").select(docs.columns)
+    keyed = rows.select(F.when(F.col("doc_id").isNotNull(), F.col("row")).alias("row"), "text")
+    groups = near_duplicates.group_near_duplicates(keyed, "row", "text", length=5)
+    return _without(rows, groups.filter("NOT kept").select("row"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

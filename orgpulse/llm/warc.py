@@ -36,6 +36,7 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("record_id", T.StringType()), T.StructField("record_type", T.StringType()),
     T.StructField("concurrent_to", T.StringType()), T.StructField("refers_to", T.StringType()),
     T.StructField("target_uri", T.StringType()), T.StructField("date", T.StringType()),
+    T.StructField("http_head", T.StringType()),
     T.StructField("payload_bytes", T.LongType()), T.StructField("payload_digest", T.StringType()),
     T.StructField("payload", T.BinaryType())])
 
@@ -94,7 +95,8 @@ def capture_records(key: int, url: str, text: str, original: int, date: str) ->
         parts = urlsplit(address)
     except ValueError:
         parts = urlsplit("")
-    ask = _END.join([f"GET {parts.path or '/'} HTTP/1.1", f"Host: {parts.netloc}", "", ""]).encode()
+    target = (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
+    ask = _END.join([f"GET {target} HTTP/1.1", f"Host: {parts.netloc}", "", ""]).encode()
     answer = _END.join(["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8",
                         f"Content-Length: {len(payload)}", "", ""]).encode()
     common = {"WARC-Target-URI": address, "WARC-Date": date}
@@ -121,9 +123,11 @@ def _record(kind: str, name: str, content_type: str, block: bytes, fields: dict)
 def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """Every record of the archives in ``path``, with the columns of RECORD_SCHEMA.
 
-    Size and digest (lower-case hex SHA-1) are those of the full payload, also
-    for revisits, whose own payload is NULL.  ``payloads=False`` leaves all
-    payloads NULL.  A damaged archive fails the job.
+    ``http_head`` has the request or status line and the headers of HTTP records.  Size
+    and digest (lower-case hex SHA-1) are those of the full payload, also for
+    revisits, whose own payload is NULL; a revisit record that doesn't tell the size or
+    the digest has NULL there.  ``payloads=False`` leaves all payloads NULL but those of
+    metadata records.  A damaged archive fails the job.
     """
     schema = to_arrow_schema(RECORD_SCHEMA)
 
@@ -164,21 +168,23 @@ def parse_archive(stream) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def _row(fields: dict[str, str], block: bytes, payloads: bool) -> dict:
-    payload, size, kind = block, len(block), fields["warc-type"]
+    payload, head, kind = block, b"", fields["warc-type"]
     if fields.get("content-type", "").startswith("application/http"):
         head, _, payload = block.partition(b"\r\n\r\n")
-        size = len(payload)
+    size, digest = len(payload), None
     if kind == "revisit":
         lengths = [int(line.partition(b":")[2]) for line in head.split(b"\r\n")
                    if line.lower().startswith(b"content-length:")]
         size, payload = (lengths or [None])[0], None
-        digest = base64.b32decode(fields["warc-payload-digest"].partition(":")[2]).hex()
+        if "warc-payload-digest" in fields:
+            digest = base64.b32decode(fields["warc-payload-digest"].partition(":")[2]).hex()
     else:
         digest = hashlib.sha1(payload).hexdigest()
     return {"record_id": fields["warc-record-id"], "record_type": kind,
             "concurrent_to": fields.get("warc-concurrent-to"), "refers_to": fields.get("warc-refers-to"),
             "target_uri": fields.get("warc-target-uri"), "date": fields.get("warc-date"),
-            "payload_bytes": size, "payload_digest": digest, "payload": payload if payloads else None}
+            "http_head": head.decode("latin-1") or None, "payload_bytes": size, "payload_digest": digest,
+            "payload": payload if payloads or kind == "metadata" else None}
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:

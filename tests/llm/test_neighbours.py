@@ -91,6 +91,15 @@ def test_copies_are_dropped_by_row(spark, stage):
     assert (None, a) in [(r.doc_id, r.text) for r in stage(spark, docs, "").collect()]
 
 
+@pytest.mark.parametrize("stage", [stages.drop_exact_copies, stages.drop_near_copies])
+def test_stages_keep_columns_of_any_name(spark, stage):
+    names = ["row", "_row", "key", "document", "component", "a.b"]
+    text = " ".join(map(str, range(50)))
+    docs = spark.createDataFrame([(1, text, *names), (2, text, *names)], ["doc_id", "text", *names])
+    left = stage(spark, docs, "")
+    assert left.columns == docs.columns and [tuple(r)[1:] for r in left.collect()] == [(text, *names)]
+
+
 def test_near_duplicates_with_missing_and_repeated_keys(spark):
     text = " ".join(map(str, range(50)))
     docs = spark.createDataFrame([(None, text), (3, text), (3, text), (2, text + " x"), (9, None)], "id long, t string")
