@@ -34,11 +34,18 @@ def json_object(text) -> Column:
     or a second element.  Only a text with a bracket of its own could close that
     array early; it must also parse as the value of an object's field.
     """
-    t = _col(text)
-    array = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    return _only_object(_col(text), _as_array(_col(text)))
+
+
+def _as_array(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def _only_object(text: Column, array: Column) -> Column:
+    """The only element of a text parsed by `_as_array`, if it is an object and the whole text."""
     v = F.try_variant_get(array, "$[0]", "variant")
     alone = F.try_variant_get(array, "$[1]", "variant").isNull()
-    closed = ~t.contains("]") | F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}"))).isNotNull()
+    closed = ~text.contains("]") | F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
     return F.when(F.schema_of_variant(v).startswith("OBJECT") & alone & closed, v)
 
 
@@ -79,10 +86,8 @@ def parse_json_objects(df, value: str = "value", out: str = "_obj"):
     """
     keep = [c for c in df.columns if c != value]
     txt = df.select(*keep, utf8_text(value).alias("_txt"))
-    parsed = txt.select(*keep, "_txt", F.try_parse_json("_txt").alias("_v"))
-    whole = F.col("_txt").rlike(r"\}[ \t\n\r]*\z")
-    ok = F.schema_of_variant("_v").startswith("OBJECT") & whole
-    return parsed.select(*keep, F.when(ok, F.col("_v")).alias(out))
+    parsed = txt.select(*keep, "_txt", _as_array(F.col("_txt")).alias("_array"))
+    return parsed.select(*keep, _only_object(F.col("_txt"), F.col("_array")).alias(out))
 
 
 def post_object(value) -> Column:

@@ -11,18 +11,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     and links of an id to itself don't matter.  The component is its smallest
     id.  Each round links every id's larger neighbours to its smallest one, then
     the smaller ones as well, which needs a number of rounds that grows with the
-    logarithm of the longest chain; it ends when a round changes nothing.
-    Groups are reduced before they are shuffled, and every round is
+    logarithm of the longest chain; it ends when every id is linked to the smallest
+    one only.  Groups are reduced before they are shuffled, and every round is
     checkpointed, so a lost executor repeats at most one round.
     """
     a, b = links.columns
     linked = _ordered(links.select(F.col(a).alias("high"), F.col(b).alias("low"))).checkpoint()
-    state = _fingerprint(linked)
-    while True:
+    while not _is_complete(linked):
         linked = _link_lower(_link_higher(linked)).checkpoint()
-        before, state = state, _fingerprint(linked)
-        if state == before:
-            break
     lowest = linked.select(F.col("low").alias("id"), F.col("low").alias("component")).distinct()
     return linked.select(F.col("high").alias("id"), F.col("low").alias("component")).unionByName(lowest)
 
@@ -32,10 +28,13 @@ def _ordered(links: DataFrame) -> DataFrame:
             .select(F.greatest("high", "low").alias("high"), F.least("high", "low").alias("low")).distinct())
 
 
-def _fingerprint(linked: DataFrame) -> tuple:
-    """Equal for equal sets of links."""
-    digest = F.xxhash64("high", "low")
-    return tuple(linked.agg(F.count(F.lit(1)), F.sum(F.shiftright(digest, 32)), F.bit_xor(digest)).first())
+def _is_complete(linked: DataFrame) -> bool:
+    """Whether no id has two lower neighbours, or a lower and a higher one."""
+    ends = F.array(F.struct(F.col("high").alias("id"), F.lit(2).alias("weight")),
+                   F.struct(F.col("low").alias("id"), F.lit(1).alias("weight")))
+    return (linked.select(F.explode(ends).alias("end")).groupBy("end.id")
+            .agg(F.max("end.weight").alias("most"), F.sum("end.weight").alias("sum"))
+            .filter("most = 2 AND sum > 2").isEmpty())
 
 
 def _link_higher(linked: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from helpers import AS_OF, post_json
+from helpers import AS_OF, messages, post_json
 from orgpulse.functions import advice, parse, text, weights, wire
 from orgpulse.functions.sentiment import Lexicon, argmax_label, label_of, lexicon_probs, polarity
 
@@ -163,3 +163,16 @@ def test_sentiment_label_probs_and_limit(spark):
         assert math.isclose(r.p.negative + r.p.neutral + r.p.positive, 1.0)
     swapped = df.select(polarity("text", lex.swapped()).alias("d")).collect()
     assert [r.d for r in swapped] == [-x for x in got]
+
+
+def test_topic_records_decode_exactly_when_they_are_not_quarantined(spark):
+    """Deliberately damaged records, made up for this test."""
+    from orgpulse.operators.ingest import decode_messages, quarantine_messages
+
+    values = ['{"id":"a"}', ' {"id":"b]"}\n', '{"id":"c"} {"id":"d"}', '{"id":"e"}}', '{"id":"f"} junk}', '{"id":"g"},{"id":"h"}',
+              '[{"id":"i"}]', '{"id":"j"}], [{}', '{"id":"k"', "null", "", '{"id":"l","title":"}{]["}', '{"id":7}']
+    records = messages(spark, [v.encode() for v in values])
+    decoded = {r.offset: r.id for r in decode_messages(records).collect()}
+    assert [decoded[i] for i in range(len(values))] == ["a", "b]", *[None] * 9, "l", None]
+    quarantined = {r.offset for r in quarantine_messages(records).collect()}
+    assert quarantined == {i for i, found in decoded.items() if found is None}
