@@ -5,6 +5,7 @@ Spark expressions.  A neural model plugs in here instead: pass a picklable
 factory that returns a batch callable,
 
 * sentiment: ``model(list_of_texts) -> list of (negative, neutral, positive) scores``
+* classes: ``model(list_of_texts) -> list of class names`` in any letter case
 * entities:  ``model(list_of_texts) -> list of [(span_text, label), ...]``
 
 The callable is built once per Python worker and fed Arrow batches of texts
@@ -21,10 +22,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from orgpulse import config
-from orgpulse.functions import model_udfs
+from orgpulse.functions import model_udfs, rule_models
 from orgpulse.functions.text import strip_ws
 
 cloudpickle.register_pickle_by_value(model_udfs)
+cloudpickle.register_pickle_by_value(rule_models)
 
 
 def model_sentiment(text, factory, labels=config.LABELS, batch_size: int = 100) -> Column:
@@ -42,6 +44,16 @@ def model_sentiment(text, factory, labels=config.LABELS, batch_size: int = 100)
     return run(c)
 
 
+def model_label(text, factory, batch_size: int = 100) -> Column:
+    """The class name that the model answers for each text, in lower case."""
+
+    @F.pandas_udf("string")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        yield from model_udfs.class_batches(batches, factory, batch_size)
+
+    return run(F.col(text) if isinstance(text, str) else text)
+
+
 def model_spans(text, factory, batch_size: int = 32) -> Column:
     """Array of struct(text, label) spans found by the model in each text."""
 

@@ -36,6 +36,18 @@ def label_batches(batches, factory, labels, batch_size):
         yield pd.DataFrame(rows, columns=list(labels) + ["label"])
 
 
+def class_batches(batches, factory, batch_size):
+    """Iterator of text Series -> iterator of Series of lower-cased class names."""
+    model = _model(factory)
+    for texts in batches:
+        values, out = texts.fillna("").tolist(), []
+        for start in range(0, len(values), batch_size):
+            out += [answer and answer.lower() for answer in model(values[start:start + batch_size])]
+        if len(out) != len(values):
+            raise ValueError(f"the model gave {len(out)} answers for {len(values)} texts")
+        yield pd.Series(out, dtype=object)
+
+
 def span_batches(batches, factory, batch_size):
     """Iterator of text Series -> iterator of Series of [(text, label), ...] spans."""
     model = _model(factory)

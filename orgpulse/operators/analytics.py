@@ -4,6 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from orgpulse.config import LABELS
+from orgpulse.functions.advice import investment_advice
+from orgpulse.operators import report
+from orgpulse.schemas import TOTALS_COLUMNS
+
 
 # Buckets of arrival delay, in seconds after creation.
 LATENESS_BUCKETS = (("<1h", 3600), ("1h-1d", 86400), ("1d-7d", 604800))
@@ -76,3 +81,34 @@ def mention_spikes(daily: DataFrame, days: int = 14, least: int = 10, deviations
     return sums.select("day", "entity", "mentions", (F.col("total").cast("double") / days).alias("baseline"),
                        ((F.col("mentions") >= least) & (excess > 0)
                         & (excess * excess > spread * deviations ** 2)).alias("spike"))
+
+
+def decisive_posts(posts: DataFrame) -> DataFrame:
+    """Per reported organisation: advice, posts naming it, and those whose removal alone changes the advice.
+
+    `posts` has one row per id with its label, weight and names (`orgs`); it is read
+    twice.  Every post is taken out of the totals in turn, not out of the posts, so
+    the work is one pass.  A label's sum is exactly 0 once none of its posts with a
+    weight is left.
+    """
+    named = (posts.select("label", "weight", "orgs", F.explode(F.array_distinct("orgs")).alias("entity"))
+             .select("entity", "label", F.size(F.filter("orgs", lambda o: o == F.col("entity"))).alias("n"), "weight")
+             .select("entity", "label", "n", (F.col("n") * F.col("weight")).alias("added")))
+
+    def of(label: str, value) -> F.Column:
+        return F.sum(F.when(F.col("label") == label, value).otherwise(F.lit(0)))
+
+    weighs = (F.col("added") != 0).cast("bigint")
+    sums = named.groupBy("entity").agg(
+        F.count(F.lit(1)).alias("posts"), F.sum("n").alias("mentions"),
+        *[of(x, F.col("added")).alias(x) for x in LABELS], *[of(x, weighs).alias(f"weighing_{x}") for x in LABELS])
+    reported = report.build_report(sums.select(*TOTALS_COLUMNS)).select("entity", "advice")
+
+    def without(label: str) -> F.Column:
+        rest = F.when(F.col(f"weighing_{label}") > weighs, F.col(label) - F.col("added")).otherwise(F.lit(0.0))
+        return F.when(F.col("n_label") == label, rest).otherwise(F.col(label))
+
+    advice = investment_advice(F.col("mentions") - F.col("n"), *[without(x) for x in LABELS])
+    judged = (named.withColumnRenamed("label", "n_label").join(sums.join(reported, "entity"), "entity")
+              .select("entity", "advice", "posts", (advice != F.col("advice")).cast("bigint").alias("decisive")))
+    return judged.groupBy("entity", "advice", "posts").agg(F.sum("decisive").alias("decisive"))

@@ -1,12 +1,16 @@
 """Per-post jobs (text, weight, sentiment, entity occurrences) and analytics."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from orgpulse import config, session
 from orgpulse.functions.advice import investment_advice
+from orgpulse.functions.backends import model_label
 from orgpulse.functions.parse import archive_epoch_seconds, strict_int
+from orgpulse.functions.rule_models import CueWordClassifier
 from orgpulse.functions.sentiment import argmax_label, label_of, lexicon_probs, polarity
 from orgpulse.functions.text import post_text as text_of
 from orgpulse.functions.weights import comment_weight, post_weight as weight_of
@@ -47,6 +51,18 @@ def sentiment_label(spark: SparkSession, tables: str) -> DataFrame:
     return pol.withColumn("label", label_of("polarity"))
 
 
+def model_sentiment_label(spark: SparkSession, tables: str, model=None) -> DataFrame:
+    """Each post's label by a user-supplied model, which gets the texts in batches.
+
+    `model` is a factory (see `functions.backends`) of a callable that answers each
+    text with a class name; by default cue words decide.
+    """
+    t = Tables(spark, tables)
+    if model is None:
+        model = partial(CueWordClassifier, t.lexicon_rules.positive, t.lexicon_rules.negative)
+    return _texts(t).select("id", model_label("text", model).alias("label"))
+
+
 def sentiment_probs(spark: SparkSession, tables: str) -> DataFrame:
     t = Tables(spark, tables)
     pol = _texts(t).select("id", polarity("text", t.lexicon_rules).alias("d"))
@@ -98,6 +114,11 @@ def top_posts_per_entity(spark: SparkSession, tables: str, k: int = 3) -> DataFr
     return analytics.top_posts_per_entity(_scored_names(Tables(spark, tables)), k)
 
 
+def advice_robustness(spark: SparkSession, tables: str) -> DataFrame:
+    """Per reported organisation: its advice, the posts naming it, and how many alone decide it."""
+    return analytics.decisive_posts(_scored_names(Tables(spark, tables)).checkpoint())
+
+
 def entity_cooccurrence(spark: SparkSession, tables: str) -> DataFrame:
     posts = _scored_names(Tables(spark, tables))
     return analytics.cooccurrence(posts.select("weight", F.array_sort(F.array_distinct("orgs")).alias("entities")))

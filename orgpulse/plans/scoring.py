@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orgpulse import config
-from orgpulse.functions.backends import model_sentiment, model_spans, spans_of_type
+from orgpulse.functions.backends import model_label, model_sentiment, model_spans, spans_of_type
 from orgpulse.functions.sentiment import Lexicon, label_of, polarity
 from orgpulse.functions.text import post_text
 from orgpulse.functions.weights import post_weight
@@ -58,8 +58,29 @@ def sentiment_totals(posts: DataFrame, lexicon: Lexicon, matcher: EntityMatcher,
     return entity_totals(org_occurrences(scored, matcher))
 
 
-def scored_first_arrivals(decoded: DataFrame, lexicon: Lexicon, matcher: EntityMatcher,
-                          as_of=config.DEFAULT_AS_OF, entity_type: str = config.ORG_TYPE) -> DataFrame:
+def score_texts(texts: DataFrame, keep, lexicon: Lexicon = None, matcher: EntityMatcher = None,
+                as_of=config.DEFAULT_AS_OF, entity_type: str = config.ORG_TYPE,
+                classifier=None, recogniser=None) -> DataFrame:
+    """`keep` columns plus label, weight and orgs of rows with a text and engagement fields.
+
+    `classifier` and `recogniser` are factories of models (see `functions.backends`)
+    that take the place of the lexicon and of the dictionary.
+    """
+    weight = post_weight(as_of=as_of).alias("weight")
+    if classifier is None:
+        scored = texts.select(*keep, "text", polarity("text", lexicon).alias("polarity"), weight)
+        scored = scored.select(*keep, "text", label_of("polarity").alias("label"), "weight")
+    else:
+        scored = texts.select(*keep, "text", model_label("text", classifier).alias("label"), weight)
+    if recogniser is None:
+        return with_typed_names(scored, matcher, "text", "orgs", entity_type).drop("text")
+    names = spans_of_type(model_spans("text", recogniser), entity_type)
+    return scored.select(*keep, "label", "weight", names.alias("orgs"))
+
+
+def scored_first_arrivals(decoded: DataFrame, lexicon: Lexicon = None, matcher: EntityMatcher = None,
+                          as_of=config.DEFAULT_AS_OF, entity_type: str = config.ORG_TYPE,
+                          classifier=None, recogniser=None) -> DataFrame:
     """Per post id, the first arrival's (label, weight, orgs), scored before the dedup.
 
     Every record is scored where it is read, and only its order key and its
@@ -67,13 +88,7 @@ def scored_first_arrivals(decoded: DataFrame, lexicon: Lexicon, matcher: EntityM
     records costs a little extra CPU; the shuffle shrinks from whole posts to a
     few dozen bytes per record.
     """
-    recs = decoded.select("id", "timestamp", "partition", "offset", "score", "comms_num",
-                          "created_utc", post_text().alias("text"))
-    pol = recs.select("id", "timestamp", "partition", "offset", "text",
-                      polarity("text", lexicon).alias("polarity"),
-                      post_weight(as_of=as_of).alias("weight"))
-    scored = pol.select("id", "timestamp", "partition", "offset", "text",
-                        label_of("polarity").alias("label"), "weight")
-    named = with_typed_names(scored, matcher, "text", "orgs", entity_type).drop("text")
-    return first_by(named, "id", ["timestamp", "partition", "offset"]).select(
-        "id", "label", "weight", "orgs")
+    order = ["timestamp", "partition", "offset"]
+    texts = decoded.select("id", *order, "score", "comms_num", "created_utc", post_text().alias("text"))
+    scored = score_texts(texts, ["id", *order], lexicon, matcher, as_of, entity_type, classifier, recogniser)
+    return first_by(scored, "id", order).select("id", "label", "weight", "orgs")
