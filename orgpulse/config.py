@@ -28,7 +28,8 @@ TOTALS_TOPIC = "aggregated_results"
 # Sentiment labels in class order (negative, neutral, positive).
 LABELS = ("negative", "neutral", "positive")
 
-# Upper bounds on the fixed lookup tables that are compiled into expressions.
-# Beyond them the job refuses to compile rather than ship an unbounded literal.
-MAX_DICTIONARY_NAMES = 200_000
+# Larger dictionaries are joined with the texts instead of compiled into an expression.
+MAX_COMPILED_NAMES = 200_000
+
+# Most cue words that are compiled into an expression; jobs refuse a larger lexicon.
 MAX_LEXICON_WORDS = 100_000

@@ -6,12 +6,13 @@ underscore of any script.  Texts are scanned from the start: where names occur
 the longest one is taken and the scan resumes after it; elsewhere it moves one
 character on.  Every occurrence is one row per type of its name.
 
-The dictionary is a small fixed table.  It is read once on the Spark driver
-(its size is checked) and compiled into one Java regular expression shaped as
+A dictionary of up to `config.MAX_COMPILED_NAMES` rows is read once on the Spark
+driver and compiled into one Java regular expression shaped as
 a trie, so each text position costs one character-class test plus a walk down
 the trie.  Trie branches try longer continuations before ending a name, which
 gives the leftmost-longest, non-overlapping scan with Java's matcher.  The
-matching itself runs inside Spark's JVM, row by row, with no shuffle.
+matching itself runs inside Spark's JVM, row by row, with no shuffle.  Larger
+dictionaries are joined instead (see `operators.large_dictionary`).
 """
 
 from dataclasses import dataclass
@@ -22,6 +23,11 @@ from pyspark.sql import functions as F
 from orgpulse import config
 from orgpulse.functions.sql import ident, in_list
 from orgpulse.functions.text import WORD_CHAR_CLASS, strip_ws
+from orgpulse.operators.large_dictionary import LargeDictionary, names_with_type
+
+# A name is neither preceded nor followed by a word character.  Java looks behind by
+# whole characters only if the look-behind has one beyond 16 bits.
+_BOUNDARIES = "(?<!" + WORD_CHAR_CLASS[:-1] + "\U0001D400])", "(?!" + WORD_CHAR_CLASS + ")"
 
 _END = None
 _GATHERED = 256
@@ -45,7 +51,7 @@ def trie_regex(names) -> str:
         node[_END] = True
     if not root:
         return "(?!)"  # matches nothing
-    boundary_after = "(?!" + WORD_CHAR_CLASS + ")"
+    boundary_before, boundary_after = _BOUNDARIES
 
     def emit(node: dict) -> str:
         alts = [_escape(ch) + emit(child)
@@ -56,8 +62,6 @@ def trie_regex(names) -> str:
 
     firsts = "".join(_escape(ch) for ch in sorted(root))
     # Cheap first-character test, then the boundary before, then the trie.
-    # Java looks behind by whole characters only if the look-behind has one beyond 16 bits.
-    boundary_before = "(?<!" + WORD_CHAR_CLASS[:-1] + "\U0001D400])"
     return "(?=[" + firsts + "])" + boundary_before + emit(root)
 
 
@@ -69,14 +73,14 @@ class EntityMatcher:
     types: tuple  # distinct (name, type) pairs
 
     @classmethod
-    def from_table(cls, dictionary: DataFrame,
-                   limit: int = config.MAX_DICTIONARY_NAMES) -> "EntityMatcher":
+    def from_table(cls, dictionary: DataFrame, limit: int = None) -> "EntityMatcher | LargeDictionary":
+        """The matcher for a dictionary: compiled up to `limit` rows, joined beyond."""
+        limit = config.MAX_COMPILED_NAMES if limit is None else limit
         rows = (dictionary.where(F.col("name").isNotNull() & (F.length("name") > 0)
                                  & F.col("type").isNotNull())
                 .select("name", "type").limit(limit + 1).collect())
         if len(rows) > limit:
-            raise ValueError(f"entity dictionary has more than {limit} rows; "
-                             "refusing to compile it into one expression")
+            return LargeDictionary(dictionary)
         pairs = tuple(sorted({(r.name, r.type) for r in rows}))
         return cls(trie_regex({n for n, _ in pairs}), pairs)
 
@@ -96,38 +100,48 @@ class EntityMatcher:
 
     def occurrences(self, text) -> Column:
         """Array of struct(pos, name): 0-based code-point offset and matched name."""
-        t = F.col(text) if isinstance(text, str) else text
-        # Each match is (gap before the name, name); the gap is possessive so
-        # every text position is tried once.  The last piece holds the tail.
-        scan = "(?s)((?:(?!" + self.pattern + ").)*+)(" + self.pattern + "|\\z)"
-        pieces = F.arrays_zip(F.regexp_extract_all(t, F.lit(scan), 1).alias("gap"),
-                              F.regexp_extract_all(t, F.lit(scan), 2).alias("name"))
-
-        # One pass adds up the lengths.  Appending copies an array, so
-        # occurrences are gathered in short arrays that are joined at the end.
-        def add(acc, piece):
-            start = acc["length"] + F.length(piece["gap"])
-            found = F.array(F.struct(start.alias("pos"), piece["name"].alias("name")))
-            full = F.size(acc["open"]) >= _GATHERED
-            return F.struct((start + F.length(piece["name"])).alias("length"),
-                            F.when(full, F.concat(acc["done"], F.array(acc["open"])))
-                            .otherwise(acc["done"]).alias("done"),
-                            F.when(full, found).otherwise(F.concat(acc["open"], found)).alias("open"))
-
-        none = F.array().cast("array<struct<pos:int,name:string>>")
-        nothing = F.struct(F.lit(0).alias("length"),
-                           F.array().cast("array<array<struct<pos:int,name:string>>>").alias("done"),
-                           none.alias("open"))
-        return F.aggregate(pieces, nothing, add, lambda acc: F.filter(
-            F.flatten(F.concat(acc["done"], F.array(acc["open"]))), lambda o: o["name"] != F.lit("")))
+        return matches_of(text, F.lit(self.pattern))
+
+
+def matches_of(text, pattern: Column) -> Column:
+    """Array of struct(pos, name): 0-based code-point offset and name of every match of `pattern`."""
+    t = F.col(text) if isinstance(text, str) else text
+    # Each match is (gap before the name, name); the gap is possessive so
+    # every text position is tried once.  The last piece holds the tail.
+    scan = F.concat(F.lit("(?s)((?:(?!"), pattern, F.lit(").)*+)("), pattern, F.lit("|\\z)"))
+    pieces = F.arrays_zip(F.regexp_extract_all(t, scan, 1).alias("gap"),
+                          F.regexp_extract_all(t, scan, 2).alias("name"))
+
+    # One pass adds up the lengths.  Appending copies an array, so
+    # occurrences are gathered in short arrays that are joined at the end.
+    def add(acc, piece):
+        start = acc["length"] + F.length(piece["gap"])
+        found = F.array(F.struct(start.alias("pos"), piece["name"].alias("name")))
+        full = F.size(acc["open"]) >= _GATHERED
+        return F.struct((start + F.length(piece["name"])).alias("length"),
+                        F.when(full, F.concat(acc["done"], F.array(acc["open"])))
+                        .otherwise(acc["done"]).alias("done"),
+                        F.when(full, found).otherwise(F.concat(acc["open"], found)).alias("open"))
+
+    none = F.array().cast("array<struct<pos:int,name:string>>")
+    nothing = F.struct(F.lit(0).alias("length"),
+                       F.array().cast("array<array<struct<pos:int,name:string>>>").alias("done"),
+                       none.alias("open"))
+    return F.aggregate(pieces, nothing, add, lambda acc: F.filter(
+        F.flatten(F.concat(acc["done"], F.array(acc["open"]))), lambda o: o["name"] != F.lit("")))
 
 
 def mentions_of(posts: DataFrame, matcher: EntityMatcher, text_col: str = "text") -> DataFrame:
     """Rows (id, pos, entity, type): every occurrence, once per type of its name."""
-    spark = posts.sparkSession
+    if isinstance(matcher, LargeDictionary):
+        found = matcher.with_patterns(posts.select("id", text_col), text_col, _BOUNDARIES)
+        found = found.select("id", "_names", F.explode(matches_of(text_col, F.col("_pattern"))).alias("o"))
+        own = F.filter("_names", lambda n: n["name"] == F.col("o.name"))
+        return found.select("id", F.col("o.pos").alias("pos"), F.col("o.name").alias("entity"),
+                            F.explode(own[0]["types"]).alias("type"))
     occ = (posts.select("id", F.explode(matcher.occurrences(text_col)).alias("o"))
            .select("id", F.col("o.pos").alias("pos"), F.col("o.name").alias("entity")))
-    types = F.broadcast(matcher.type_table(spark).withColumnRenamed("name", "entity"))
+    types = F.broadcast(matcher.type_table(posts.sparkSession).withColumnRenamed("name", "entity"))
     return occ.join(types, "entity").select("id", "pos", "entity", "type")
 
 
@@ -144,6 +158,14 @@ def with_typed_names(df: DataFrame, matcher: EntityMatcher, text_col: str = "tex
     The type test is an IN list over the dictionary's names (as SQL text),
     which Spark plans as a hash-set lookup (INSET): O(1) per occurrence.
     """
+    if isinstance(matcher, LargeDictionary):
+        if df.isStreaming:
+            raise ValueError(f"streams find at most {config.MAX_COMPILED_NAMES} dictionary names; pass a recogniser")
+        names = F.regexp_extract_all(F.col(text_col), F.col("_pattern"), 0)
+        kept = names_with_type(names, F.col("_names"), entity_type)
+        found = matcher.with_patterns(df, text_col, _BOUNDARIES)
+        return (found.withColumn(out, F.coalesce(F.transform(kept, lambda n: strip_ws(n)), F.array().cast("array<string>")))
+                .select(*df.columns, out))
     wanted = matcher.names_of_type(entity_type)
     raw = "_" + out + "_names"
     df = df.withColumn(raw, matcher.names(text_col))
