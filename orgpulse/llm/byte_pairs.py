@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from orgpulse.llm.tokens import encode_piece, load_encoding, load_ranks
+from orgpulse.llm.tokens import encode_piece, load_encoding, load_token_bytes
 from orgpulse.llm.words import hash_spans, text_blocks
 
 BLOCK_BYTES = 6 << 20  # text of one block
+KNOWN_WORDS = 250_000   # encoded words that a task remembers; forgotten ones are encoded again
 _PART_BYTES = 1 << 20   # text whose words are found together
 _BLOCK_BITS = 33
 
@@ -186,6 +187,8 @@ def encode_documents(documents: DataFrame, key: str, text: str, ranks: str,
             ids, lengths = [], []
             for packed in b["words"]:
                 words = json.loads(zlib.decompress(packed.as_py()))
+                if len(known) > KNOWN_WORDS:
+                    known.clear()
                 for w in words:
                     if w not in known:
                         known[w] = np.array(encode_piece(encoding, w), np.uint32)
@@ -235,7 +238,7 @@ def decode_ids(ids: Column, ranks: str) -> Column:
     """Bytes of an array of ids, from the table of token bytes; NULL stays NULL."""
     @F.arrow_udf("binary")
     def decode(column: pa.Array) -> pa.Array:
-        table = {i: token for token, i in load_ranks(ranks).items()}
+        table = load_token_bytes(ranks)
         return pa.array([None if x is None else b"".join(map(table.__getitem__, x))
                          for x in map(lambda s: s.as_py(), column)], pa.binary())
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from orgpulse import session
-from orgpulse.llm.tokens import encode_text, load_encoding, load_ranks
+from orgpulse.llm.tokens import encode_text, load_encoding, load_token_bytes
 
 BLOCK_PAIRS = 1 << 21       # id pairs of the texts in one block, repeats between texts included
 _LINKS_AT_ONCE = 1 << 22
@@ -37,15 +37,6 @@ _ALIGNED = ("block long, digest binary, n_a long, n_b long, n_groups long, n_lin
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
-@lru_cache(maxsize=2)
-def _bytes_of_ranks(path: str) -> list[bytes]:
-    tokens = load_ranks(path)
-    table = [b""] * (max(tokens.values()) + 1)
-    for token, rank in tokens.items():
-        table[rank] = token
-    return table
-
-
 @lru_cache(maxsize=2)
 def _load_pieces(path: str) -> tuple[sentencepiece.SentencePieceProcessor, list[bytes]]:
     """The tokenizer and the bytes of each of its tokens."""
@@ -64,7 +55,7 @@ def _id_strings(size: int, ends: str) -> np.ndarray:
 def tokenize(text: str, ranks_path: str, pieces_path: str) -> tuple[np.ndarray, np.ndarray] | None:
     """Ids by both tokenizers of a text with a space before it, or None if one of them alters it."""
     data = (" " + text).encode()
-    table = _bytes_of_ranks(ranks_path)
+    table = load_token_bytes(ranks_path)
     model, pieces = _load_pieces(pieces_path)
     a, b = encode_text(load_encoding(ranks_path), " " + text).tolist(), model.encode(text, num_threads=1)
     if b"".join(map(table.__getitem__, a)) != data or b"".join(map(pieces.__getitem__, b)) != data:
@@ -75,7 +66,7 @@ def tokenize(text: str, ranks_path: str, pieces_path: str) -> tuple[np.ndarray,
 @lru_cache(maxsize=2)
 def _token_lengths(ranks_path: str, pieces_path: str) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.array([len(t) for t in table], np.int64)
-                 for table in (_bytes_of_ranks(ranks_path), _load_pieces(pieces_path)[1]))
+                 for table in (load_token_bytes(ranks_path), _load_pieces(pieces_path)[1]))
 
 
 def common_cuts(a_lengths: np.ndarray, b_lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
