@@ -100,13 +100,14 @@ def submissions_to_posts(submissions: DataFrame) -> DataFrame:
                               "created_utc", "url")
 
 
-def submissions_ingest(submissions: DataFrame) -> DataFrame:
-    """One row per post id, from its earliest poll; engagement frozen at that poll."""
-    cols = submissions.select("id", "title", "selftext", "score", "num_comments",
-                              "created_utc", "url", "subreddit", "fetched_at")
-    firsts = first_by(cols, "id", ["fetched_at"])
-    return firsts.select("id", "title", "selftext", "score",
-                         F.col("num_comments").alias("comms_num"), "created_utc", "url",
+def submissions_ingest(submissions: DataFrame, fields=POST_COLUMNS[1:]) -> DataFrame:
+    """One row per post id, from its earliest poll; engagement frozen at that poll.
+
+    Only the named post `fields` cross the shuffle by id.
+    """
+    polled = {f: "num_comments" if f == "comms_num" else f for f in fields}
+    firsts = first_by(submissions.select("id", *polled.values(), "subreddit", "fetched_at"), "id", ["fetched_at"])
+    return firsts.select("id", *[F.col(c).alias(f) for f, c in polled.items()],
                          "subreddit", F.col("fetched_at").alias("first_fetched"))
 
 
@@ -179,9 +180,11 @@ def merge_seen_ids(seen: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def next_unseen_posts(archive: DataFrame, seen: DataFrame, n: int = 100) -> DataFrame:
-    """Next n archive posts in file order with a body and not yet sent."""
-    posts = exclude_seen(archive_ingest(archive), seen)
-    if n <= 0:
-        return posts.limit(0).withColumn("position", F.lit(0))
-    top = posts.orderBy("row_no").limit(n)
+    """Next n archive posts in file order with a body and not yet sent.
+
+    The posts are chosen by id and row number; only the chosen rows' texts are shuffled.
+    """
+    firsts = first_by(filter_has_body(archive).select("id", "row_no", F.lit(1).alias("_")), "id", ["row_no"])
+    chosen = exclude_seen(firsts, seen).orderBy("row_no").limit(max(n, 0)).select("id", "row_no")
+    top = archive_ingest(archive.join(chosen, ["id", "row_no"], "left_semi"))
     return top.withColumn("position", F.row_number().over(Window.orderBy("row_no")))

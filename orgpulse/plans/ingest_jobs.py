@@ -83,11 +83,14 @@ def encode_posts(spark: SparkSession, tables: str) -> DataFrame:
 
 def publish_posts(spark: SparkSession, tables: str, out_dir: str = None,
                   topic: str = config.POSTS_TOPIC) -> DataFrame:
-    """Every live and archive post as one unkeyed message, written to a topic folder."""
+    """Every live and archive post as one unkeyed message, written to a topic folder.
+
+    A rerun into the same folder replaces the messages.
+    """
     posts = union_sources(spark, tables)
     msgs = posts.select(*as_messages(wire.encode_post(), topic=topic))
     out = session.output_folder(spark, "published_posts", out_dir)
-    write_messages(msgs, Topic(topic, path=f"{out}/{topic}"))
+    write_messages(msgs, Topic(topic, path=f"{out}/{topic}"), mode="overwrite")
     return spark.read.parquet(f"{out}/{topic}").select("key", "value", "topic")
 
 
@@ -102,7 +105,7 @@ def next_unseen_posts(spark: SparkSession, tables: str, n: int = 100) -> DataFra
 
 
 def newest_posts(spark: SparkSession, tables: str, n: int = 100, community: str = None) -> DataFrame:
-    posts = ingest.submissions_ingest(Tables(spark, tables).submissions)
+    posts = ingest.submissions_ingest(Tables(spark, tables).submissions, ("title", "created_utc"))
     return ingest.newest_posts(posts, n, community)
 
 

@@ -80,9 +80,11 @@ def score_texts(texts: DataFrame, keep, lexicon: Lexicon = None, matcher: Entity
 
 def scored_first_arrivals(decoded: DataFrame, lexicon: Lexicon = None, matcher: EntityMatcher = None,
                           as_of=config.DEFAULT_AS_OF, entity_type: str = config.ORG_TYPE,
-                          classifier=None, recogniser=None) -> DataFrame:
+                          classifier=None, recogniser=None, keep=()) -> DataFrame:
     """Per post id, the first arrival's (label, weight, orgs), scored before the dedup.
 
+    `keep` names parts of the order key (timestamp, partition, offset) to return as well.
+
     Every record is scored where it is read, and only its order key and its
     scores - not its text - cross the shuffle by id.  Scoring the few repeated
     records costs a little extra CPU; the shuffle shrinks from whole posts to a
@@ -91,4 +93,4 @@ def scored_first_arrivals(decoded: DataFrame, lexicon: Lexicon = None, matcher:
     order = ["timestamp", "partition", "offset"]
     texts = decoded.select("id", *order, "score", "comms_num", "created_utc", post_text().alias("text"))
     scored = score_texts(texts, ["id", *order], lexicon, matcher, as_of, entity_type, classifier, recogniser)
-    return first_by(scored, "id", order).select("id", "label", "weight", "orgs")
+    return first_by(scored, "id", order).select("id", *keep, "label", "weight", "orgs")

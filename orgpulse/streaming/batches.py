@@ -18,9 +18,10 @@ from pyspark.sql.window import Window
 from orgpulse import config, session
 from orgpulse.functions.advice import investment_advice
 from orgpulse.operators import report
+from orgpulse.operators.ingest import decode_messages
 from orgpulse.plans.context import Tables
 from orgpulse.plans.reports import topic_posts
-from orgpulse.plans.scoring import org_occurrences, score_posts
+from orgpulse.plans.scoring import scored_first_arrivals
 from orgpulse.schemas import TOTALS_COLUMNS
 
 SUMS = ("mentions",) + config.LABELS
@@ -34,11 +35,12 @@ def day_batches(posts: DataFrame) -> DataFrame:
 
 def _occurrences(t: Tables, as_of=config.DEFAULT_AS_OF, since=None) -> DataFrame:
     """Organisation occurrences with their day-batch, of the days from `since` on."""
-    posts = day_batches(topic_posts(t))
+    firsts = scored_first_arrivals(decode_messages(t.post_messages), t.lexicon_rules, t.matcher, as_of,
+                                   keep=("timestamp",))
+    posts = day_batches(firsts.withColumnRenamed("timestamp", "arrived_at"))
     if since is not None:
         posts = posts.where(F.col("batch") >= F.lit(since))
-    scored = score_posts(posts, t.lexicon_rules, as_of, keep=("id", "batch"))
-    return org_occurrences(scored, t.matcher, keep=("id", "batch", "label", "weight"))
+    return posts.select("id", "batch", "label", "weight", F.explode("orgs").alias("entity"))
 
 
 def batch_totals(occurrences: DataFrame) -> DataFrame:
