@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 import brute
 from helpers import sf_dir
 from helpers import T0, messages, post_json
+from orgpulse.operators.ingest import decode_messages
 from orgpulse.plans import reports
 from orgpulse.sources.messages import Topic, as_messages, write_messages
-from orgpulse.streaming import batches, merge, scoring
+from orgpulse.streaming import batches, keyed_log, merge, scoring
 from orgpulse.streaming import ingest as stream_ingest
 
 
@@ -68,6 +69,26 @@ def test_posts_table_independent_of_triggers_and_restart(spark, tables_split, sc
     assert q.count() == q.select("partition", "offset").distinct().count()
 
 
+def test_posts_table_keeps_first_arrivals_over_many_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(keyed_log, "FANOUT", 2)
+    table = stream_ingest.PostsTable(spark, scratch)
+    year = dt.timedelta(days=365)
+    batches_ = [  # made-up posts: id, score, offset, send time
+        [("a", 1, 5, T0), ("a", 2, 6, T0), ("b", 3, 7, T0)],
+        [("c", 4, 8, T0)],
+        [("b", 5, 2, T0 - year), (None, 9, 9, T0)],  # sent before the kept copy, but read after it
+        [("a", 6, 10, T0 + year), ("c", 7, 11, T0 + year)],  # a year late
+        [("b", 8, 12, T0 + year), ("d", 9, 13, T0 + year)],
+    ]
+    for number, rows in enumerate(batches_):
+        records = decode_messages(messages(spark, [
+            (post_json(id=i, score=score), 0, offset, sent) for i, score, offset, sent in rows]))
+        for _ in range(2 if number in (2, 4) else 1):  # replays change nothing
+            table.write_batch(records, number)
+    assert {r.id: r.score for r in table.read().collect()} == {"a": 1, "b": 5, "c": 4, "d": 9}
+    assert table.arrivals.all().count() == 5
+
+
 def test_scorer_equals_batch_totals(spark, tables_split, scratch):
     want = {r.entity: r for r in reports.entity_sentiment_totals(spark, sf_dir()).collect()}
     got = {r.entity: r for r in scoring.stream_sentiment_scoring(
