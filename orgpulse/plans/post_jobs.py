@@ -102,6 +102,11 @@ def _scored_names(t: Tables) -> DataFrame:
     return scored_first_arrivals(decode_messages(t.post_messages), t.lexicon_rules, t.matcher)
 
 
+def scored_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Each post's id, text, label and weight, before organisations are searched."""
+    return _scored(Tables(spark, tables)).select("id", "text", "label", "weight")
+
+
 def scored_posts(spark: SparkSession, tables: str) -> DataFrame:
     """Each post scored once: text, label, weight and number of ORG occurrences."""
     t = Tables(spark, tables)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orgpulse import config, session
 from orgpulse.functions.sentiment import Lexicon
 from orgpulse.functions import wire
-from orgpulse.operators import ingest, report, totals
+from orgpulse.operators import companies, ingest, report, totals
 from orgpulse.plans.context import Tables
 from orgpulse.plans.scoring import org_occurrences, score_posts, scored_first_arrivals
 from orgpulse.schemas import POST_COLUMNS, REPORT_COLUMNS
@@ -134,6 +134,12 @@ def listed_ticker_report(spark: SparkSession, tables: str) -> DataFrame:
     return report.ticker_report(topic_totals(t), t.company_listing)
 
 
+def company_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The report per company, over case variants, tickers and names that the listing ties together."""
+    t = Tables(spark, tables)
+    return companies.company_report(topic_totals(t), t.company_listing)
+
+
 def advice_groups(spark: SparkSession, tables: str) -> DataFrame:
     t = Tables(spark, tables)
     return report.advice_groups(report.build_report(topic_totals(t)))
