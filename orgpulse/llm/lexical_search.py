@@ -1,14 +1,15 @@
 """Ranked search for words, with range maxima of every posting list.
 
 `index_documents` cuts a corpus into segments and inverts each: for every term, the
-documents that hold it and how often.  `search` gives every posting its impact on a
-score and builds a sparse table over each posting list, which tells the largest
-impact within any interval of documents at once.  Added up over a query's terms,
-these maxima bound the score of all documents of an interval.  Starting from the
-whole segment, the interval with the highest bound is opened first: it is split at
-the document with the largest single impact, which gets its exact score.  Intervals
-whose bound is below the scores found already are never opened, and short ones are
-scored whole.
+documents that hold it and how often.  `search` takes only the postings of the queries'
+terms from the segments, gathers them until there are enough to be searched together,
+gives every posting its impact on a score and builds a sparse table over each posting
+list, which tells the largest impact within any interval of documents at once.  Added
+up over a query's terms, these maxima bound the score of all documents of an interval.
+Starting from all documents gathered, the interval with the highest bound is opened
+first: it is split at the document with the largest single impact, which gets its exact
+score.  Intervals whose bound is below the scores found already are never opened, and
+short ones are scored whole.
 """
 
 from collections.abc import Iterator
@@ -25,11 +26,14 @@ from pyspark.sql.window import Window
 from orgpulse import session
 from orgpulse.llm.words import hash_words, text_blocks
 
-SEGMENT_TERMS = 1 << 21   # terms of one segment, repeats included; a longer document has one of its own
+SEGMENT_TERMS = 1 << 16   # terms, repeats included, and documents of one segment; a longer document has one of its own
+SEARCHED_POSTINGS = 1 << 20  # postings of the queries' terms, and documents, searched together
 QUERY_TERMS = 1 << 20     # distinct terms per query added up, for queries that are answered together
 _OPENED_AT_ONCE = 32
 _SHORT_INTERVAL = 64      # documents
 _SHARES = 16
+_BLOCK_BYTES = 1 << 19    # texts hashed together
+_ROW_GROUP = {"parquet.block.row.count.limit": 32}  # segments that a reader or writer holds at once
 
 # Terms are runs of ASCII letters and digits and of all characters beyond ASCII.
 _TERM_BYTES = np.zeros(256, np.uint8)
@@ -51,12 +55,12 @@ def index_documents(documents: DataFrame, key: str, text: str) -> DataFrame:
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, lengths, hashes, size = [], [], [], 0
         for b in batches:
-            for first, end, data, offsets in text_blocks(b["text"]):
+            for first, end, data, offsets in text_blocks(b["text"], _BLOCK_BYTES):
                 terms, start = hash_words(data, offsets, _TERM_BYTES)
                 keys.append(b["key"][first:end].to_numpy())
                 lengths.append(np.diff(start))
                 hashes.append(terms.view(np.int64))
-                size += len(terms)
+                size += len(terms) + end - first
                 if size >= SEGMENT_TERMS:
                     yield _segment(*map(np.concatenate, (keys, lengths, hashes)))
                     keys, lengths, hashes, size = [], [], [], 0
@@ -85,7 +89,7 @@ def query_terms(queries: DataFrame, key: str, text: str) -> DataFrame:
     """(key, terms) with the distinct hashed terms of all texts that share a key."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for first, end, data, offsets in text_blocks(b["text"]):
+            for first, end, data, offsets in text_blocks(b["text"], _BLOCK_BYTES):
                 terms, start = hash_words(data, offsets, _TERM_BYTES)
                 own = [np.unique(terms[i:j]).view(np.int64) for i, j in zip(start[:-1], start[1:])]
                 yield pa.RecordBatch.from_arrays([b["key"][first:end], pa.array(own, pa.list_(pa.int64()))],
@@ -108,33 +112,48 @@ def impacts(weights: np.ndarray, counts: np.ndarray, lengths: np.ndarray, n_docu
     return weights * (1_000_000_000 * counts // (1000 * counts + 8 * norm))
 
 
+def _asked(terms: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the terms ``held`` in a segment are among ``terms``, and their places there."""
+    at = np.searchsorted(terms, held)
+    known = np.zeros(len(held), bool)
+    inside = at < len(terms)
+    known[inside] = terms[at[inside]] == held[inside]
+    return known, at[known]
+
+
+def _asked_postings(segment: dict[str, np.ndarray], terms: np.ndarray, weights: np.ndarray, totals: Row
+                    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A segment's documents, and term, document's place and impact of every posting of ``terms``."""
+    known, at = _asked(terms, segment["terms"])
+    owner = np.repeat(at.astype(np.int32), segment["holders"][known])
+    row = np.repeat(known, segment["holders"])
+    position = segment["positions"][row]
+    return segment["documents"].copy(), owner, position, impacts(
+        weights[owner], segment["counts"][row].astype(np.int64), segment["lengths"][position],
+        totals.n_documents, totals.n_terms)
+
+
 class _Postings:
-    """The posting lists of some terms in one segment, with their range maxima."""
-
-    def __init__(self, segment: dict[str, np.ndarray], terms: np.ndarray, weights: np.ndarray, totals: Row):
-        self.documents = segment["documents"]
-        ends = np.cumsum(segment["holders"], dtype=np.int64)
-        at = np.searchsorted(segment["terms"], terms)
-        known = np.zeros(len(terms), bool)
-        inside = at < len(ends)
-        known[inside] = segment["terms"][at[inside]] == terms[inside]
-        size = np.where(known, segment["holders"][np.minimum(at, len(ends) - 1)], 0) if len(ends) else np.zeros(len(terms), int)
-        self.known = known
-        owner = np.repeat(np.arange(len(terms)), size)
-        row = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
-        row += (ends - segment["holders"])[at[owner]] if len(owner) else 0
-        self.position = segment["positions"][row].astype(np.int64)
-        self.impact = impacts(weights[owner], segment["counts"][row].astype(np.int64),
-                              segment["lengths"][self.position], totals.n_documents, totals.n_terms)
-        self.place = owner * len(self.documents) + self.position  # ascends over all lists
-        self.maxima = [np.arange(len(owner), dtype=np.int32)]
-        half = 1
-        while 2 * half <= size.max(initial=0):
-            left, right = self.maxima[-1][:-half], self.maxima[-1][half:]
-            best = np.where(self.impact[left] >= self.impact[right], left, right)
-            self.maxima.append(np.concatenate([best, self.maxima[-1][-half:]]))
-            half *= 2
-        self.maxima = np.stack(self.maxima)
+    """The posting lists of some terms in one or more segments, with their range maxima."""
+
+    def __init__(self, segments: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]], n_terms: int):
+        documents, owners, positions, impact = zip(*segments)
+        self.documents = np.concatenate(documents)
+        owner = np.concatenate(owners)
+        order = np.argsort(owner, kind="stable")
+        size = np.bincount(owner, minlength=n_terms)
+        self.known = size > 0
+        first = np.cumsum([0, *map(len, documents)])
+        self.position = np.concatenate([p + f for p, f in zip(positions, first)])[order]
+        self.impact = np.concatenate(impact)[order]
+        self.place = owner[order].astype(np.int64) * len(self.documents) + self.position  # ascends over all lists
+        self.maxima = np.empty((max(int(size.max(initial=0)).bit_length(), 1), len(owner)), np.int32)
+        self.maxima[0] = np.arange(len(owner))
+        for level in range(1, len(self.maxima)):
+            half, below = 1 << (level - 1), self.maxima[level - 1]
+            left, right = below[:-half], below[half:]
+            self.maxima[level, :-half] = np.where(self.impact[left] >= self.impact[right], left, right)
+            self.maxima[level, -half:] = below[-half:]
 
     def ranges(self, terms: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each term's postings of the documents from ``start`` to ``end`` lie."""
@@ -182,7 +201,7 @@ class _Best:
 
 
 def search_postings(postings: _Postings, terms: np.ndarray, best: _Best) -> None:
-    """Adds the documents of a segment that belong to the best ones of a query."""
+    """Adds the documents that belong to the best ones of a query."""
     terms = terms[postings.known[terms]]
     if not len(terms):
         return
@@ -242,8 +261,8 @@ def _answer(spark, index: DataFrame, asked: DataFrame, totals: Row, k: int) -> D
         holders = np.zeros(len(terms), np.int64)
         for b in batches:
             for held, n in zip(b["terms"], b["holders"]):
-                _, at, here = np.intersect1d(terms, held.values.to_numpy(), assume_unique=True, return_indices=True)
-                holders[at] += n.values.to_numpy()[here]
+                known, at = _asked(terms, held.values.to_numpy())
+                holders[at] += n.values.to_numpy()[known]
         found = np.flatnonzero(holders)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(holders[found])], ["term", "holders"])
 
@@ -254,12 +273,24 @@ def _answer(spark, index: DataFrame, asked: DataFrame, totals: Row, k: int) -> D
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = [_Best(k) for _ in own_terms]
+
+        def search_gathered() -> None:
+            postings = _Postings(gathered, len(terms))
+            gathered.clear()
+            for own, found in zip(own_terms, best):
+                search_postings(postings, own, found)
+
+        gathered, size = [], 0
         for b in batches:
             for row in range(len(b)):
                 segment = {name: b[name][row].values.to_numpy() for name in b.schema.names}
-                postings = _Postings(segment, terms, weights, totals)
-                for own, found in zip(own_terms, best):
-                    search_postings(postings, own, found)
+                gathered.append(_asked_postings(segment, terms, weights, totals))
+                size += len(gathered[-1][0]) + len(gathered[-1][1])
+                if size >= SEARCHED_POSTINGS:
+                    search_gathered()
+                    size = 0
+        if gathered:
+            search_gathered()
         number = np.repeat(np.arange(len(best)), [len(x.keys) for x in best])
         yield pa.RecordBatch.from_arrays(
             [pa.array(number), *[pa.array(np.concatenate([getattr(x, side) for x in best] or [[]]), pa.int64())
@@ -283,5 +314,6 @@ def search_documents(documents: DataFrame, document_key: str, document_text: str
                      queries: DataFrame, query_key: str, query_text: str, k: int = 10) -> DataFrame:
     """Indexes ``documents`` and answers ``queries`` from the stored index."""
     folder = session.run_folder(documents.sparkSession, "lexical_search")
-    index = session.write_table(index_documents(documents, document_key, document_text), f"{folder}/index")
+    index = session.write_table(index_documents(documents, document_key, document_text), f"{folder}/index",
+                                _ROW_GROUP)
     return search(index, queries, query_key, query_text, k).withColumnRenamed("document", document_key)

@@ -6,6 +6,9 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
+
+from orgpulse import session
 from orgpulse.llm import lexical_search
 from orgpulse.llm.jobs import ranked_documents, read
 
@@ -74,3 +77,18 @@ def test_no_documents_or_queries(spark):
     for documents, items in ((docs.limit(0), docs), (docs, docs.limit(0)), (docs.selectExpr("doc_id", "'' AS text"), docs)):
         items = items.withColumnRenamed("doc_id", "item_id")
         assert lexical_search.search_documents(documents, "doc_id", "text", items, "item_id", "text").count() == 0
+
+
+def test_stored_segments_stay_small(spark, scratch, monkeypatch):
+    monkeypatch.setattr(session, "run_folder", lambda *_: scratch)
+    docs = spark.range(0, 6000, 1, 1).selectExpr(
+        "id AS doc_id", "concat(repeat('five words of a text ', 100), if(id < 20, 'rare', 'other')) AS text")
+    items = spark.createDataFrame([(1, "rare text")], "item_id long, text string")
+    found = lexical_search.search_documents(docs, "doc_id", "text", items, "item_id", "text").collect()
+    assert [r.doc_id for r in sorted(found, key=lambda r: r.rank)] == list(range(10))
+    segments = spark.read.parquet(f"{scratch}/index")
+    assert segments.agg({"n_terms": "max"}).first()[0] < 200_000
+    for file in os.listdir(f"{scratch}/index"):
+        if file.endswith(".parquet"):
+            stored = pq.ParquetFile(f"{scratch}/index/{file}").metadata
+            assert all(stored.row_group(i).num_rows <= 32 for i in range(stored.num_row_groups))
