@@ -12,7 +12,7 @@ from helpers import T0, messages, post_json
 from orgpulse.operators.ingest import decode_messages
 from orgpulse.plans import reports
 from orgpulse.sources.messages import Topic, as_messages, write_messages
-from orgpulse.streaming import batches, keyed_log, merge, scoring
+from orgpulse.streaming import batches, keyed_log, merge, scoring, runner
 from orgpulse.streaming import ingest as stream_ingest
 
 
@@ -167,6 +167,28 @@ def test_paced_ingest_reads_at_most_the_limit(spark, scratch):
     assert len(batches_run) >= len(sizes)
 
 
+def test_paced_backlog_is_drained_side_by_side(spark, scratch):
+    # Made-up posts: 13 of every 130 repeat an earlier id, and one record of each file is no post.
+    def land(first, files):
+        rows = [(post_json(id=f"p{n % 117 + n // 130 * 117}", score=n), 0, n, T0 + dt.timedelta(seconds=n))
+                for n in range(first, first + 130 * files)]
+        rows += [(b"no post", 1, first + n, T0) for n in range(files)]
+        messages(spark, rows).repartition(files, "offset").write.mode("append").parquet(scratch + "/post_messages.parquet")
+
+    for first, files in ((0, 3), (390, 1)):  # the second run finds one more file
+        land(first, files)
+        table, (_, *readers) = stream_ingest.start_paced_ingest(
+            spark, runner.posts_topic(scratch), scratch + "/out", limit=10)
+        sizes = [[p["numInputRows"] for p in q.recentProgress if p["numInputRows"]] for q in readers]
+        assert max(map(max, filter(None, sizes))) <= 10
+        assert sum(map(sum, sizes)) == 131 * files
+        assert max(map(sum, sizes)) < 131 * files
+        want = reports.topic_posts(reports.Tables(spark, scratch))
+        assert _rows(table.read(), [0]) == _rows(want, [0])
+        bad = spark.read.parquet(scratch + "/out/quarantine").select("partition", "offset").collect()
+        assert sorted(map(tuple, bad)) == [(1, n) for n in [0, 1, 2, 390][:3 + (first > 0)]]
+
+
 def test_merge_snapshots_once(spark, tables_split, scratch):
     got = {r.entity: r for r in merge.stream_merge_totals(spark, tables_split, out_dir=scratch + "/m",
                                                           max_per_trigger=1).collect()}
